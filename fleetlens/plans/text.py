@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from fleetlens.operators import text_features as tf
 from fleetlens.session import new_shared_path, read_table
 
-HOLDOUT = F.col("text_id") % 5 == 0
+
+
+def holdout() -> F.Column:
+    """Texts kept out of training for checking the classifier."""
+    return F.col("text_id") % 5 == 0
+
 DEFAULT_VOCABULARY = ["mi", "kalo", "dor"]
 OVERRIDES = ({"maxIter": 30}, {"regParam": 0.1, "threshold": 0.55})
 
@@ -66,7 +71,7 @@ def document_embeddings(spark: SparkSession, tables_dir: str, size: int = 3) ->
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return texts(spark, tables_dir).where(F.col("label").isNotNull() & ~HOLDOUT)
+    return texts(spark, tables_dir).where(F.col("label").isNotNull() & ~holdout())
 
 
 def train_risk_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None,
@@ -101,7 +106,7 @@ def classifier_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_accuracy(scored: DataFrame, spark: SparkSession, tables_dir: str) -> float:
-    labels = texts(spark, tables_dir).where(F.col("label").isNotNull() & HOLDOUT).select(
+    labels = texts(spark, tables_dir).where(F.col("label").isNotNull() & holdout()).select(
         "text_id", "label")
     return float(tf.accuracy(scored, labels, "text_id").first()["accuracy"])
 
