@@ -44,7 +44,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder).
     When neither is set and Spark runs in local mode, a new folder is created
-    and registered as the checkpoint folder; on a real cluster an unset
+    and registered with ``setCheckpointDir``; on a real cluster an unset
     folder is an error, because a machine-local folder would not be shared.
     """
     sc = spark.sparkContext
@@ -57,7 +57,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     path = tempfile.mkdtemp(prefix="fleetlens-")
-    spark.conf.set(CHECKPOINT_CONF, path)
     sc.setCheckpointDir(path)
     return path
 

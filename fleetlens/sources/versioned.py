@@ -1,0 +1,56 @@
+"""A versioned Parquet table for jobs that update a stored result.
+
+Layout under ``root``::
+
+    v=<n>/        Parquet files of version n
+    _commits/     JSON rows {"version": n}, one per committed version
+
+A version is written first and committed by appending its number to the
+commit log, so readers only ever see complete versions; a version written
+but not committed (a crashed run) is rewritten by the next commit.
+
+``snapshot`` tables hold the whole table in every version (read the latest);
+``increments`` tables hold only the rows a version adds (read all committed
+versions). Everything goes through Spark readers and writers, so ``root``
+may be on any file system Spark can reach. One writer at a time.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, increments: bool = False):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.increments = increments
+
+    def latest_version(self) -> int | None:
+        try:
+            row = self.spark.read.json(f"{self.root}/_commits").agg(F.max("version")).first()
+        except AnalysisException:
+            return None
+        return None if row is None or row[0] is None else int(row[0])
+
+    def read(self, schema=None) -> DataFrame | None:
+        """The current table, or None when nothing was committed yet."""
+        latest = self.latest_version()
+        if latest is None:
+            return None
+        if self.increments:
+            df = self.spark.read.parquet(self.root).where(F.col("v") <= latest)
+        else:
+            df = self.spark.read.parquet(f"{self.root}/v={latest}")
+        return df.drop("v")
+
+    def commit(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version and commit it; returns the version."""
+        latest = self.latest_version()
+        version = 1 if latest is None else latest + 1
+        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        (self.spark.createDataFrame([(version,)], "version long")
+         .write.mode("append").json(f"{self.root}/_commits"))
+        return version
