@@ -29,8 +29,11 @@ def name_rows(files: DataFrame, file_col: str = "file_name", line_col: str = "li
 
 
 def read_name_files(spark: SparkSession, glob: str) -> DataFrame:
-    """Read every yearly file matching ``glob`` (e.g. ``names/*/yob*.txt``) as rows."""
-    lines = read_lines(spark, glob).withColumnRenamed("value", "line")
+    """Read every yearly file matching ``glob`` (e.g. ``names/*/yob*.txt``) as rows.
+
+    Lines end at LF only, so a CR before it stays in the count text.
+    """
+    lines = read_lines(spark, glob, line_sep="\n").withColumnRenamed("value", "line")
     return name_rows(lines)
 
 

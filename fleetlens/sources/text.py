@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path: str, skip_bad_files: bool = False,
-               with_file_name: bool = True) -> DataFrame:
+               with_file_name: bool = True, line_sep: str | None = None) -> DataFrame:
     """Scan text (plain or gzip, by extension) as ``(file_name, value)``.
 
     ``path`` may be a folder or a glob such as ``logs/*/*.gz``. A gzip file
     cannot be split, so each is one task; plain text splits by block size.
     With ``skip_bad_files`` unreadable (corrupt) and vanished files are
-    skipped instead of failing the job.
+    skipped instead of failing the job. By default a line ends at LF, CRLF
+    or CR; ``line_sep="\n"`` splits at LF only and keeps a CR in the line.
     """
     reader = spark.read
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     if skip_bad_files:
         reader = (reader.option("ignoreCorruptFiles", "true")
                   .option("ignoreMissingFiles", "true"))
