@@ -1,10 +1,13 @@
 """Iterative graph algorithms on DataFrames.
 
-Each round is a few joins and grouped aggregates. After every round the
-state is checkpointed to the session's shared checkpoint folder, which cuts
-the plan lineage (plans would otherwise grow with every round) and lets a
-job that loses executors resume from the last round instead of from the
-input. Only a row count per round reaches the driver.
+Each round is a few joins and grouped aggregates. A round reads the
+previous round's state more than once (for a join and for a union), so
+without a cut the logical plan would grow exponentially with the rounds;
+caching does not shorten a plan. Round state is therefore checkpointed to
+the session's shared checkpoint folder every ``checkpoint_every`` rounds
+(default: every round) and cached in between. An executor lost mid-run
+replays at most the rounds since the last checkpoint. Only a row count per
+round reaches the driver.
 """
 
 from __future__ import annotations
@@ -22,8 +25,33 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class _RoundState:
+    """Keeps round results: cached each round, checkpointed every few rounds."""
+
+    def __init__(self, checkpoint_every: int):
+        self.every = max(1, checkpoint_every)
+        self.rounds = 0
+        self.cached: list[DataFrame] = []
+
+    def keep(self, df: DataFrame, new_round: bool = True) -> DataFrame:
+        if new_round:
+            self.rounds += 1
+        if self.rounds % self.every == 0:
+            out = _cut(df)
+            self.release()
+        else:
+            out = df.cache()
+            self.cached.append(out)
+        return out
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
+        self.cached = []
+
+
 def shortest_distances(graph: Graph, source, weight: str = "weight",
-                       max_rounds: int = 100_000) -> DataFrame:
+                       max_rounds: int = 100_000, checkpoint_every: int = 1) -> DataFrame:
     """Least total weight of a directed path from ``source`` to each vertex.
 
     Frontier-based Bellman-Ford: only vertices whose distance improved in a
@@ -42,6 +70,7 @@ def shortest_distances(graph: Graph, source, weight: str = "weight",
     best = _cut(start)
     frontier = best
     rounds = 0
+    state = _RoundState(checkpoint_every)
     while True:
         offers = (frontier.join(edges, frontier["id"] == edges["src"])
                   .groupBy(F.col("dst").alias("id"))
@@ -49,13 +78,14 @@ def shortest_distances(graph: Graph, source, weight: str = "weight",
         improved = (offers.join(best.withColumnRenamed("dist", "old"), "id", "left")
                     .where(F.col("old").isNull() | (F.col("dist") < F.col("old")))
                     .select("id", "dist"))
-        improved = _cut(improved)
+        improved = state.keep(improved)
         if improved.isEmpty():
             break
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError("shortest paths did not converge (negative cycle?)")
-        best = _cut(best.unionByName(improved).groupBy("id").agg(F.min("dist").alias("dist")))
+        best = state.keep(best.unionByName(improved).groupBy("id")
+                          .agg(F.min("dist").alias("dist")), new_round=False)
         frontier = improved
     inf = F.lit(float("inf"))
     return (graph.vertices.select("id").join(best, "id", "left")
@@ -83,7 +113,8 @@ def _small_star(e: DataFrame) -> DataFrame:
     return linked.unionByName(own).where(F.col("a") != F.col("b"))
 
 
-def connected_components(graph: Graph, max_rounds: int = 1000) -> DataFrame:
+def connected_components(graph: Graph, max_rounds: int = 1000,
+                         checkpoint_every: int = 1) -> DataFrame:
     """Label every vertex with the smallest id of its component (direction ignored).
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
@@ -96,11 +127,14 @@ def connected_components(graph: Graph, max_rounds: int = 1000) -> DataFrame:
     pairs = (graph.edges.where(F.col("src") != F.col("dst"))
              .select(F.col("src").alias("a"), F.col("dst").alias("b")))
     e = _cut(_symmetric(pairs))
+    state = _RoundState(checkpoint_every)
     for _ in range(max_rounds):
-        nxt = _symmetric(_small_star(_symmetric(_large_star(e))))
-        nxt = _cut(nxt)
-        changed = (nxt.join(e, ["a", "b"], "left_anti").limit(1).count()
-                   + e.join(nxt, ["a", "b"], "left_anti").limit(1).count())
+        nxt = state.keep(_symmetric(_small_star(_symmetric(_large_star(e)))))
+        # Any pair in one edge set but not the other means another round.
+        diff = (nxt.select("a", "b", F.lit(True).alias("_new"))
+                .join(e.select("a", "b", F.lit(True).alias("_old")), ["a", "b"], "full_outer")
+                .where(F.col("_new").isNull() | F.col("_old").isNull()))
+        changed = diff.limit(1).count()
         e = nxt
         if changed == 0:
             break

@@ -105,7 +105,7 @@ def document_embeddings(tokens: DataFrame, size: int = 3, min_count: int = 0, se
 
 def risk_pipeline(text_col: str = "text", label_col: str = "label", max_iter: int = 10,
                   reg_param: float = 0.01, threshold: float = 0.5,
-                  num_features: int = 1 << 18, selection_fpr: float = 0.001) -> Pipeline:
+                  num_features: int = 1 << 16, selection_fpr: float = 0.001) -> Pipeline:
     """Tokens, binary hashed terms, chi-square term selection, logistic regression.
 
     Term selection keeps terms whose association with the label passes a

@@ -30,14 +30,15 @@ class VersionedTable:
 
     def latest_version(self) -> int | None:
         try:
-            row = self.spark.read.json(f"{self.root}/_commits").agg(F.max("version")).first()
+            row = (self.spark.read.schema("version long").json(f"{self.root}/_commits")
+                   .agg(F.max("version")).first())
         except AnalysisException:
             return None
         return None if row is None or row[0] is None else int(row[0])
 
-    def read(self, schema=None) -> DataFrame | None:
-        """The current table, or None when nothing was committed yet."""
-        latest = self.latest_version()
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The table as of ``version`` (default: the latest), or None if none is committed."""
+        latest = self.latest_version() if version is None else version
         if latest is None:
             return None
         if self.increments:
@@ -46,9 +47,13 @@ class VersionedTable:
             df = self.spark.read.parquet(f"{self.root}/v={latest}")
         return df.drop("v")
 
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and commit it; returns the version."""
-        latest = self.latest_version()
+    def commit(self, df: DataFrame, after: int | None = -1) -> int:
+        """Write ``df`` as the next version and commit it; returns the version.
+
+        ``after`` is the version ``df`` was derived from when the caller
+        already knows it (None for an empty table), saving a log read.
+        """
+        latest = self.latest_version() if after == -1 else after
         version = 1 if latest is None else latest + 1
         df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
         (self.spark.createDataFrame([(version,)], "version long")
