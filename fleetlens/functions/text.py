@@ -79,3 +79,11 @@ def scrub(c, literals=SCRUB_LITERALS, control_chars: bool = False) -> Column:
 def text_or_null(c) -> Column:
     """Render a value as JVM string concatenation does: null becomes 'null'."""
     return F.coalesce(_col(c).cast("string"), F.lit("null"))
+
+
+def row_to_map(*cols: str) -> Column:
+    """Named columns as a name-to-text map (values cast to string, nulls kept)."""
+    parts = []
+    for c in cols:
+        parts += [F.lit(c), F.col(c).cast("string")]
+    return F.create_map(*parts)

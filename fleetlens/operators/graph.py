@@ -128,6 +128,36 @@ class Graph:
     def map_edges(self, **cols: Column) -> Graph:
         return Graph(self.vertices, self.edges.withColumns(cols))
 
+    def map_triplets(self, **cols: Column) -> Graph:
+        """Rewrite edge attributes with both endpoints' attributes in scope.
+
+        ``cols`` are expressions over triplet columns (``src_<a>``, ``dst_<a>``
+        and the edge's own columns); the vertex set is unchanged.
+        """
+        t = self.triplets()
+        keep = [c for c in self.edges.columns if c not in cols]
+        return Graph(self.vertices, t.select(*keep, *[e.alias(n) for n, e in cols.items()]))
+
+    def join_vertices(self, table: DataFrame, key: str = "id", **cols: Column) -> Graph:
+        """Merge attributes from ``table`` into matched vertices; others stay as they are.
+
+        ``cols`` maps attribute names to expressions over the vertex and
+        table columns; no vertex is added or removed. ``table`` is expected to
+        have at most one row per key.
+        """
+        t = table.withColumnRenamed(key, "id").withColumn("_matched", F.lit(True))
+        joined = self.vertices.join(t.select("id", "_matched", *[c for c in t.columns
+                                                                 if c not in ("id", "_matched")
+                                                                 and c not in self.vertices.columns]),
+                                    "id", "left")
+        out = []
+        for c in self.vertices.columns:
+            if c in cols:
+                out.append(F.when(F.col("_matched"), cols[c]).otherwise(F.col(c)).alias(c))
+            else:
+                out.append(F.col(c))
+        return Graph(joined.select(*out), self.edges)
+
     def outer_join_vertices(self, table: DataFrame, build: Callable[[DataFrame], list[Column]],
                             key: str = "id") -> Graph:
         """Rewrite every vertex from an optional match in ``table`` (left join)."""

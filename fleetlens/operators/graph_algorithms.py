@@ -50,46 +50,63 @@ class _RoundState:
         self.cached = []
 
 
-def shortest_distances(graph: Graph, source, weight: str = "weight",
-                       max_rounds: int = 100_000, checkpoint_every: int = 1) -> DataFrame:
-    """Least total weight of a directed path from ``source`` to each vertex.
-
-    Frontier-based Bellman-Ford: only vertices whose distance improved in a
-    round send along their out-edges in the next one, so a round costs the
-    frontier's edges plus one merge. Rounds equal the largest hop count of
-    a shortest path. Edges with null weight are not followed. Returns
-    ``(id, distance)`` for every vertex, 0.0 at the source and +Infinity
-    when unreachable. Raises if ``max_rounds`` pass without convergence
-    (a negative cycle).
+def propagate(graph: Graph, initial: DataFrame, send, merge, improves,
+              max_rounds: int = 100_000, checkpoint_every: int = 1) -> DataFrame:
+    """Message passing until no vertex changes (a Pregel loop on DataFrames).
+
+    ``initial`` is ``(id, value)`` for the vertices that start active. Each
+    round joins the vertices changed in the last round to their out-edges;
+    ``send(col_of_value, edge_cols)`` gives the message, ``merge`` (an
+    aggregate such as ``F.min``) combines a recipient's messages, and
+    ``improves(new, old)`` says whether a merged message replaces the stored
+    value (``old`` is null for a vertex not reached yet). Returns ``(id,
+    value)`` for every vertex ever reached. Raises after ``max_rounds``.
     """
-    spark = graph.vertices.sparkSession
-    edges = _cut(graph.edges.where(F.col(weight).isNotNull())
-                 .select("src", "dst", F.col(weight).cast("double").alias("w")))
-    start = graph.vertices.where(F.col("id") == F.lit(source)).select(
-        "id", F.lit(0.0).alias("dist"))
-    best = _cut(start)
+    edges = _cut(graph.edges)
+    best = _cut(initial.select("id", "value"))
     frontier = best
     rounds = 0
     state = _RoundState(checkpoint_every)
     while True:
         offers = (frontier.join(edges, frontier["id"] == edges["src"])
                   .groupBy(F.col("dst").alias("id"))
-                  .agg(F.min(F.col("dist") + F.col("w")).alias("dist")))
-        improved = (offers.join(best.withColumnRenamed("dist", "old"), "id", "left")
-                    .where(F.col("old").isNull() | (F.col("dist") < F.col("old")))
-                    .select("id", "dist"))
+                  .agg(merge(send(F.col("value"))).alias("value")))
+        improved = (offers.join(best.withColumnRenamed("value", "old"), "id", "left")
+                    .where(improves(F.col("value"), F.col("old")))
+                    .select("id", "value"))
         improved = state.keep(improved)
         if improved.isEmpty():
-            break
+            return best
         rounds += 1
         if rounds > max_rounds:
-            raise RuntimeError("shortest paths did not converge (negative cycle?)")
-        best = state.keep(best.unionByName(improved).groupBy("id")
-                          .agg(F.min("dist").alias("dist")), new_round=False)
+            raise RuntimeError("message passing did not converge")
+        kept = best.join(improved.select("id"), "id", "left_anti")
+        best = state.keep(kept.unionByName(improved), new_round=False)
         frontier = improved
+
+
+def shortest_distances(graph: Graph, source, weight: str = "weight",
+                       max_rounds: int = 100_000, checkpoint_every: int = 1) -> DataFrame:
+    """Least total weight of a directed path from ``source`` to each vertex.
+
+    Frontier-based Bellman-Ford on ``propagate``: only vertices whose
+    distance improved in a round send along their out-edges in the next one,
+    so a round costs the frontier's edges plus one merge. Rounds equal the
+    largest hop count of a shortest path. Edges with null weight are not
+    followed. Returns ``(id, distance)`` for every vertex, 0.0 at the source
+    and +Infinity when unreachable. Raises if ``max_rounds`` pass without
+    convergence (a negative cycle).
+    """
+    weighted = Graph(graph.vertices, graph.edges.where(F.col(weight).isNotNull())
+                     .select("src", "dst", F.col(weight).cast("double").alias("w")))
+    start = graph.vertices.where(F.col("id") == F.lit(source)).select(
+        "id", F.lit(0.0).alias("value"))
+    best = propagate(weighted, start, send=lambda d: d + F.col("w"), merge=F.min,
+                     improves=lambda new, old: old.isNull() | (new < old),
+                     max_rounds=max_rounds, checkpoint_every=checkpoint_every)
     inf = F.lit(float("inf"))
     return (graph.vertices.select("id").join(best, "id", "left")
-            .select("id", F.coalesce("dist", inf).alias("distance")))
+            .select("id", F.coalesce("value", inf).alias("distance")))
 
 
 def _symmetric(pairs: DataFrame) -> DataFrame:

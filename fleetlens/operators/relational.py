@@ -122,3 +122,10 @@ def render_row(df: DataFrame) -> Column:
 def search_rows(df: DataFrame, needle: str) -> DataFrame:
     """Rows whose rendering contains ``needle`` (case-sensitive literal)."""
     return df.where(render_row(df).contains(F.lit(needle)))
+
+
+def run_sql(spark, text: str, **views: DataFrame) -> DataFrame:
+    """Register each DataFrame as a temporary view under its keyword and run ``text``."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text)

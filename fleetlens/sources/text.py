@@ -61,3 +61,19 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def read_delimited(spark: SparkSession, path: str, names: list[str], sep: str = ",",
+                   types: dict[str, str] | None = None) -> DataFrame:
+    """Split text lines on ``sep`` (no quoting) into named columns.
+
+    Every field is read as text; columns named in ``types`` are then trimmed
+    and cast leniently (a bad value becomes null). Extra fields are ignored,
+    missing ones are null.
+    """
+    raw = (spark.read.option("sep", sep).option("quote", "").option("escape", "")
+           .option("header", "false").schema(", ".join(f"`{n}` string" for n in names))
+           .csv(path))
+    types = types or {}
+    return raw.select(*[F.trim(F.col(n)).try_cast(types[n]).alias(n) if n in types else F.col(n)
+                        for n in names])

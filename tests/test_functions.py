@@ -56,3 +56,19 @@ def test_text_or_null(spark):
 ])
 def test_epoch_or_zero(spark, value, want):
     assert one(spark, epoch_or_zero, value) == want
+
+
+def test_row_to_map(spark):
+    from fleetlens.functions.text import row_to_map
+    df = spark.createDataFrame([("Ann", 30)], "name string, age int")
+    assert df.select(row_to_map("name", "age").alias("m")).first()["m"] == {"name": "Ann", "age": "30"}
+
+
+def test_read_delimited_and_sql(spark, tmp_path):
+    from fleetlens.operators.relational import run_sql
+    from fleetlens.sources.text import read_delimited
+    p = tmp_path / "people.txt"
+    p.write_text("Michael, 29\nAndy, 30\nJustin, 19,extra\n")   # made-up names for the test
+    people = read_delimited(spark, str(p), ["name", "age"], ",", {"age": "long"})
+    got = run_sql(spark, "SELECT name FROM people WHERE age BETWEEN 13 AND 19", people=people)
+    assert [r.name for r in got.collect()] == ["Justin"]

@@ -140,3 +140,23 @@ def test_shortest_distances_match_dijkstra(spark):
     v = spark.createDataFrame([(i,) for i in ids], "id long")
     e = spark.createDataFrame(edges, "src long, dst long, weight int")
     assert as_dict(shortest_distances(Graph(v, e), 0)) == dijkstra(ids, edges, 0)
+
+
+def test_join_mask_and_outer_join(spark):
+    g = role_graph(spark, extra_edges=[(5, 8, "x")])
+    table = spark.createDataFrame([(1, "A"), (3, "C"), (4, "D"), (7, "G")], "id long, label string")
+    joined = g.join_vertices(table, name=F.concat(F.col("name"), F.lit("/"), F.col("label")))
+    names = {r.id: r.name for r in joined.vertices.collect()}
+    assert names == {2: "b", 3: "c/C", 5: "e", 7: "g/G", 8: None}
+    outer = g.outer_join_vertices(table, lambda df: [F.coalesce("label", F.lit("none")).alias("label")])
+    assert {r.id: r.label for r in outer.vertices.collect()} == {2: "none", 3: "C", 5: "none", 7: "G", 8: "none"}
+    other = role_graph(spark)
+    masked = g.mask(other)
+    assert sorted(r.id for r in masked.vertices.collect()) == [2, 3, 5, 7]
+    assert sorted((r.src, r.dst) for r in masked.edges.collect()) == [(2, 5), (3, 7), (5, 3), (5, 7)]
+
+
+def test_map_triplets(spark):
+    g = role_graph(spark)
+    t = g.map_triplets(relation=F.concat(F.col("src_name"), F.lit(">"), F.col("dst_name")))
+    assert sorted(r.relation for r in t.edges.collect()) == ["b>e", "c>g", "e>c", "e>g"]
