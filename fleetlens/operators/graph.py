@@ -28,10 +28,12 @@ class Graph:
                     listed_col: str | None = "listed") -> Graph:
         """Build a graph; an edge endpoint without a vertex row gets null attributes.
 
-        Duplicate vertex rows are identical copies and collapse to one. With
-        ``listed_col`` a boolean column tells real rows from placeholders.
+        Rows sharing an id are copies and collapse to one (deduplicating on
+        the id alone also partitions the vertices the way later joins on the
+        id need them). With ``listed_col`` a boolean column tells real rows
+        from placeholders.
         """
-        v = vertices.withColumnRenamed(id_col, "id").distinct()
+        v = vertices.withColumnRenamed(id_col, "id").dropDuplicates(["id"])
         e = edges.withColumnRenamed(src_col, "src").withColumnRenamed(dst_col, "dst")
         ends = (e.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
                 .join(v.select("id"), "id", "left_anti"))

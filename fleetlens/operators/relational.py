@@ -15,7 +15,9 @@ def split_records(lines: DataFrame, line_col: str, sep: str, min_fields: int,
     ``fields`` maps output names to field positions, e.g. ``key=0, tel=1``.
     """
     parts = jvm_split(F.col(line_col), sep)
-    return (lines.select(F.col(line_col), parts.alias("_parts"))
+    # The split sits behind a one-row generator so the field-count filter is
+    # not pushed below it, which would split every line twice.
+    return (lines.select(F.col(line_col), F.inline(F.array(F.struct(parts.alias("_parts")))))
             .where(F.size("_parts") >= min_fields)
             .select(*[F.get("_parts", i).alias(n) for n, i in fields.items()],
                     F.col(line_col)))
