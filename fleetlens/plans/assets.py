@@ -49,7 +49,7 @@ SELECT b.ip AS base_ip, b.hostname AS base_hostname, b.owner AS base_owner, b.os
        b.tags AS base_tags, b.updated_at AS base_updated_at, u.*
 FROM asset_ips b RIGHT JOIN asset_ip_updates u ON b.ip = u.ip"""
 
-# Ties beyond (updated_at, source) may pick any row, so the reference SQL is
+# Ties beyond (updated_at, source) may pick any row, so the equivalent SQL is
 # only exact where those are unique, which the tests check.
 ASSET_UPSERT_SQL = """
 WITH both_rows AS (

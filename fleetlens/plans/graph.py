@@ -192,7 +192,7 @@ def valid_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_components_graph(spark, tables_dir)[0]
 
 
-# Reference SQL -------------------------------------------------------------
+# Equivalent SQL ----------------------------------------------------------------
 
 _GRAPH = """v AS (
     SELECT DISTINCT member_id, name, age, role, true AS listed FROM members

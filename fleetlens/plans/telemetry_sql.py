@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the telemetry jobs.
+"""Equivalent SQL (DuckDB dialect) for the telemetry jobs.
 
 Each constant states in plain SQL what the Spark job of the same name
 returns, reading the ``device_log_lines`` table. The tests run both and
