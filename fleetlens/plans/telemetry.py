@@ -149,3 +149,25 @@ def run_firmware_fingerprints(spark: SparkSession, input_dir: str, output_path:
                               swap_arm64: bool = True, single_file: bool = True) -> None:
     write_tsv(tel.firmware_fingerprints(spread(read_log_folder(spark, input_dir)), swap_arm64),
               output_path, single_file)
+
+
+def late_upload_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day folder: valid lines, lines received on an earlier UTC day, and the largest delay.
+
+    A line's receive day is the UTC date of its second field (epoch
+    milliseconds); lines whose receive time is not a number count as valid
+    but never as late. Collectors re-upload old files, and this shows how
+    much of a day folder is back-filled and how far back it reaches.
+    """
+    lines = log_lines(spark, tables_dir)
+    valid = parse_envelopes(lines, DEVICE_BODY, keep=("file_name", "value"))
+    received_ms = F.get(F.split(F.col("value"), "\t"), 1).try_cast("long")
+    folder = F.to_date(day_of(F.col("file_name")), "yyyyMMdd")
+    received = F.to_date(F.timestamp_millis(received_ms))
+    delay = F.datediff(folder, received)
+    return (valid.select(day_of(F.col("file_name")).alias("day"), delay.alias("delay"))
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(F.col("delay") > 0).alias("late_lines"),
+                 F.coalesce(F.max(F.when(F.col("delay") > 0, F.col("delay"))), F.lit(0))
+                 .alias("max_days_late")))

@@ -201,3 +201,14 @@ FROM bodies GROUP BY 1"""
 PACKAGE_DEVICES_EXACT_SQL = "WITH" + _INVENTORY + """
 SELECT pkg_name, count(*)::DOUBLE AS devices_estimate
 FROM (SELECT DISTINCT pkg_name, agent_id, udid FROM inventory) GROUP BY pkg_name"""
+
+LATE_UPLOAD_COUNTS_SQL = "WITH" + _ENVELOPES + r""",
+valid AS (
+    SELECT regexp_extract(file_name, 'message/([0-9]{8})/', 1) AS day,
+           date_diff('day', CAST(make_timestamp(TRY_CAST(split_part(value, chr(9), 2) AS BIGINT) * 1000) AS DATE),
+                     strptime(regexp_extract(file_name, 'message/([0-9]{8})/', 1), '%Y%m%d')::DATE) AS delay
+    FROM checked WHERE reason IS NULL
+)
+SELECT day, count(*)::BIGINT AS lines, count(*) FILTER (WHERE delay > 0)::BIGINT AS late_lines,
+       coalesce(max(delay) FILTER (WHERE delay > 0), 0)::INTEGER AS max_days_late
+FROM valid GROUP BY day"""
