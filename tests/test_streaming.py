@@ -87,3 +87,20 @@ def test_day_merges_in_any_order_and_reruns(spark, data_dir, scratch):
         merges.merge_inventory(spark, inv_root, merges.day_lines(spark, d, day))
     assert rows_of(VersionedTable(spark, life_root).read()) == rows_of(tel.app_lifecycle(lines))
     assert rows_of(VersionedTable(spark, inv_root, increments=True).read()) == rows_of(tel.app_inventory(lines))
+
+
+def test_watermark_drops_late_lines(spark, scratch):
+    import datetime
+    t0 = datetime.datetime(2026, 3, 1)
+    at = lambda s: t0 + datetime.timedelta(seconds=s)   # seconds after t0
+    src = f"{scratch}/src"
+    batches = [[(at(100), "w")], [(at(300), "x")], [(at(105), "w"), (at(290), "y")]]
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, wc.FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/b{i}")
+        feed(spark, [f"{scratch}/b{i}"], src, 1)
+        stream = wc.read_line_stream(spark, src, files_per_batch=1)
+        run(wc.windowed_counts(stream, "received_at", "10 seconds", watermark="1 minute"),
+            out, ckpt, "append")
+    got = {(r.window_start, r.word): r["count"] for r in wc.all_appended(spark, out).collect()}
+    assert got == {(at(100), "w"): 1}

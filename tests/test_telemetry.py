@@ -134,3 +134,22 @@ def test_lifecycle_plan_has_one_scan_and_one_shuffle(spark, data_dir):
     assert plan.count("Exchange") == 1
     assert plan.count("FileScan") == 1 or plan.count("Scan parquet") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("query,sql_name,key", [
+    ("approx_daily_active_devices", "DAILY_ACTIVE_DEVICES_SQL", "day"),
+    ("approx_package_devices", "PACKAGE_DEVICES_EXACT_SQL", "pkg_name"),
+])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_estimates_within_error_bounds(spark, data_dir, query, sql_name, key, scale):
+    import duckdb
+    from fleetlens.plans import telemetry, telemetry_sql
+    d = f"{data_dir}/{scale}"
+    est = {r[key]: r["devices_estimate"] for r in getattr(telemetry, query)(spark, d).collect()}
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW device_log_lines AS SELECT * FROM '{d}/device_log_lines.parquet'")
+    exact = dict(con.execute(getattr(telemetry_sql, sql_name)).fetchall())
+    assert est.keys() == exact.keys()
+    errors = [abs(est[k] - v) / v for k, v in exact.items() if v]
+    assert all(e <= 0.15 for e in errors)
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
