@@ -3,16 +3,22 @@
 Layout under ``root``::
 
     v=<n>/        Parquet files of version n
-    _commits/     JSON rows {"version": n}, one per committed version
+    _commits/     JSON rows {"version": n, "kind": "snapshot" | "increment"}
 
-A version is written first and committed by appending its number to the
+A version is written first and committed by appending its row to the
 commit log, so readers only ever see complete versions; a version written
 but not committed (a crashed run) is rewritten by the next commit.
 
-``snapshot`` tables hold the whole table in every version (read the latest);
-``increments`` tables hold only the rows a version adds (read all committed
-versions). Everything goes through Spark readers and writers, so ``root``
-may be on any file system Spark can reach. One writer at a time.
+A ``snapshot`` version holds the whole table; an ``increment`` holds only
+rows added after the version before it. The table as of version n is the
+last snapshot at or before n plus every increment after that snapshot.
+Jobs that rewrite the table commit snapshots; jobs that only add rows (or
+rows whose merge is idempotent, such as maxima) commit increments and
+compact them into a snapshot now and then, so each commit costs the size of
+what it adds rather than the size of the table.
+
+Everything goes through Spark readers and writers, so ``root`` may be on
+any file system Spark can reach. One writer at a time.
 """
 
 from __future__ import annotations
@@ -21,41 +27,61 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SNAPSHOT = "snapshot"
+INCREMENT = "increment"
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, increments: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.increments = increments
+        self.default_kind = INCREMENT if increments else SNAPSHOT
 
-    def latest_version(self) -> int | None:
+    def _log(self) -> tuple[int | None, int | None, int]:
+        """(latest version, latest snapshot version, increments since that snapshot)."""
         try:
-            row = (self.spark.read.schema("version long").json(f"{self.root}/_commits")
-                   .agg(F.max("version")).first())
+            log = self.spark.read.schema("version long, kind string").json(f"{self.root}/_commits")
+            row = log.agg(F.max("version").alias("latest"),
+                          F.max(F.when(F.col("kind") == SNAPSHOT, F.col("version"))).alias("snap")
+                          ).first()
         except AnalysisException:
-            return None
-        return None if row is None or row[0] is None else int(row[0])
+            return None, None, 0
+        latest, snap = row["latest"], row["snap"]
+        if latest is None:
+            return None, None, 0
+        return int(latest), (None if snap is None else int(snap)), int(latest) - int(snap or 0)
+
+    def latest_version(self) -> int | None:
+        return self._log()[0]
+
+    def increments_since_snapshot(self) -> int:
+        return self._log()[2]
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        """The table as of ``version`` (default: the latest), or None if none is committed."""
-        latest = self.latest_version() if version is None else version
-        if latest is None:
+        """The table as of ``version`` (default: latest), or None if nothing is committed."""
+        latest, snap, _ = self._log()
+        if version is None:
+            version = latest
+        if version is None:
             return None
-        if self.increments:
-            df = self.spark.read.parquet(self.root).where(F.col("v") <= latest)
-        else:
-            df = self.spark.read.parquet(f"{self.root}/v={latest}")
+        base = snap if snap is not None and snap <= version else 0
+        if base == version:
+            return self.spark.read.parquet(f"{self.root}/v={version}")
+        v = F.col("v")
+        df = self.spark.read.parquet(self.root).where(
+            ((v == base) | (v > base)) & (v <= version))
         return df.drop("v")
 
-    def commit(self, df: DataFrame, after: int | None = -1) -> int:
+    def commit(self, df: DataFrame, after: int | None = -1, kind: str | None = None) -> int:
         """Write ``df`` as the next version and commit it; returns the version.
 
         ``after`` is the version ``df`` was derived from when the caller
         already knows it (None for an empty table), saving a log read.
         """
+        kind = kind or self.default_kind
         latest = self.latest_version() if after == -1 else after
         version = 1 if latest is None else latest + 1
         df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        (self.spark.createDataFrame([(version,)], "version long")
+        (self.spark.createDataFrame([(version, kind)], "version long, kind string")
          .write.mode("append").json(f"{self.root}/_commits"))
         return version

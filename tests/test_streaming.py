@@ -71,7 +71,8 @@ def test_lifecycle_stream_survives_restart(spark, data_dir, scratch):
     src, root, ckpt = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ckpt"
     for upto in (1, 3, 3):
         feed(spark, staged, src, upto)
-        q = life.start_lifecycle_stream(life.read_log_stream(spark, src, files_per_batch=1), root, ckpt)
+        q = life.start_lifecycle_stream(life.read_log_stream(spark, src, files_per_batch=1), root, ckpt,
+                                        compact_every=2)
         q.awaitTermination()
     assert rows_of(life.lifecycle_table(spark, root)) == rows_of(tel.app_lifecycle(lines))
 
