@@ -47,8 +47,15 @@ def shared_dir(spark: SparkSession) -> str:
     and registered with ``setCheckpointDir``; on a real cluster an unset
     folder is an error, because a machine-local folder would not be shared.
     """
-    sc = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    path = spark.conf.get(CHECKPOINT_CONF, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: no SparkContext; the setting must be given.
+        if not path:
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+        return path.rstrip("/")
+    path = path or sc.getCheckpointDir()
     if path:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(path)

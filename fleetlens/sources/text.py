@@ -57,10 +57,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     split input already has enough partitions and passes through untouched,
     so this never adds a shuffle where the scan is already parallel.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the plan as it is.
+        return df
+    return df.repartition(target) if partitions < target else df
 
 
 def read_delimited(spark: SparkSession, path: str, names: list[str], sep: str = ",",
