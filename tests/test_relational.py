@@ -106,3 +106,27 @@ def test_lookup_join_falls_back_past_bound(spark):
     assert rows_of(small) == rows_of(large)
     small.collect()
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_upsert_matches_sql_where_the_winner_is_unique(spark, data_dir, scale):
+    import duckdb
+    from tests.conftest import norm
+    d = f"{data_dir}/{scale}"
+    con = duckdb.connect()
+    for t in ("asset_ips", "asset_ip_updates"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{d}/{t}.parquet'")
+    candidates = con.execute("""
+        WITH both_rows AS (
+            SELECT *, 'base' AS source, 0 AS r FROM asset_ips WHERE ip IS NOT NULL
+            UNION ALL SELECT *, 'update', 1 FROM asset_ip_updates WHERE ip IS NOT NULL),
+        ranked AS (SELECT *, rank() OVER (PARTITION BY ip ORDER BY updated_at DESC, r DESC) AS rk FROM both_rows)
+        SELECT ip, hostname, owner, os, tags, updated_at, source FROM ranked WHERE rk = 1""").fetchall()
+    best = {}
+    for row in candidates:
+        best.setdefault(row[0], set()).add(tuple(norm(x) for x in row))
+    got = {r.ip: tuple(norm(x) for x in r) for r in assets.asset_upsert(spark, d).collect()}
+    assert got.keys() == best.keys()
+    assert all(got[ip] in rows for ip, rows in best.items())
+    unique = [ip for ip, rows in best.items() if len(rows) == 1]
+    assert len(unique) >= 0.9 * len(best)
