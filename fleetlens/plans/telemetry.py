@@ -161,9 +161,12 @@ def late_upload_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = log_lines(spark, tables_dir)
     valid = parse_envelopes(lines, DEVICE_BODY, keep=("file_name", "value"))
-    received_ms = F.get(F.split(F.col("value"), "\t"), 1).try_cast("long")
+    ms = F.get(F.split(F.col("value"), "\t"), 1).try_cast("long")
+    # Outside years 1..9999 a value is no usable time (and would overflow).
+    received_ms = F.when(ms.between(-62135596800000, 253402300799999), ms)
     folder = F.to_date(day_of(F.col("file_name")), "yyyyMMdd")
-    received = F.to_date(F.timestamp_millis(received_ms))
+    # The UTC day from epoch arithmetic, whatever the session time zone.
+    received = F.date_from_unix_date(F.floor(received_ms / 86_400_000).cast("int"))
     delay = F.datediff(folder, received)
     return (valid.select(day_of(F.col("file_name")).alias("day"), delay.alias("delay"))
             .groupBy("day")

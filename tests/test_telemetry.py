@@ -153,3 +153,27 @@ def test_estimates_within_error_bounds(spark, data_dir, query, sql_name, key, sc
     errors = [abs(est[k] - v) / v for k, v in exact.items() if v]
     assert all(e <= 0.15 for e in errors)
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_reports_do_not_depend_on_session_time_zone(spark, data_dir):
+    from fleetlens.plans import telemetry
+    d = f"{data_dir}/odd"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = rows_of(telemetry.late_upload_counts(spark, d))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        assert rows_of(telemetry.late_upload_counts(spark, d)) == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_huge_receive_time_is_not_a_time(spark):
+    from fleetlens.plans import telemetry
+    import tempfile
+    d = tempfile.mkdtemp(prefix="late-")
+    body = direct([app()])
+    rows = [("message/20260305/f.gz", 0, line(body).replace("1772373088000", "99999999999999999"))]
+    spark.createDataFrame(rows, "file_name string, line_no long, value string").write.parquet(
+        f"{d}/device_log_lines.parquet")
+    got = telemetry.late_upload_counts(spark, d).collect()
+    assert [(r.day, r.lines, r.late_lines, r.max_days_late) for r in got] == [("20260305", 1, 0, 0)]
