@@ -110,8 +110,10 @@ def shortest_distances(graph: Graph, source, weight: str = "weight",
 
 
 def _symmetric(pairs: DataFrame) -> DataFrame:
-    return (pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .distinct())
+    """Both directions of every pair, once each (one pass over ``pairs``)."""
+    return (pairs.select(F.inline(F.array(
+        F.struct(F.col("a").alias("a"), F.col("b").alias("b")),
+        F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).distinct())
 
 
 def _large_star(e: DataFrame) -> DataFrame:
