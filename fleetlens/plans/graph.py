@@ -174,8 +174,7 @@ def shortest_distances(spark: SparkSession, tables_dir: str, source: int = 1000)
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest member_id of each vertex's component, direction ignored."""
-    return _named(components(member_graph(spark, tables_dir))).withColumnRenamed(
-        "component", "component")
+    return _named(components(member_graph(spark, tables_dir)))
 
 
 def valid_components_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

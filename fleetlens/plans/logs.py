@@ -8,7 +8,6 @@ bytes TAB url``. Keys are compared exactly as written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators import relational as rel
 from fleetlens.session import read_table
