@@ -11,6 +11,7 @@ the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from hashlib import blake2b
@@ -21,15 +22,19 @@ from pyspark.sql import DataFrame, functions as F
 
 from fleetlens.llm.batches import mix, shingles, texts
 from fleetlens.llm.common import stored
+from fleetlens.llm.exact_dedup import may_repeat, repeated_bits
 from fleetlens.operators.graph import Graph
 from fleetlens.operators.graph_algorithms import connected_components
 
 #: Minwise values of a set; trees; documents that a node may have to be
-#: compared exhaustively; levels after which nodes of any size are compared.
-VALUES, TREES, LEAF, LEVELS = 64, 12, 32, 12
-#: Estimated similarity from which a document of a large node is only paired
-#: with the node's pivot. The trees have different pivots.
-ALIKE = 0.92
+#: compared exhaustively; levels after which nodes of any size are compared;
+#: values that documents must share to go to the same child.
+VALUES, TREES, LEAF, LEVELS, STEP = 64, 10, 32, 12, 3
+#: How far above the threshold the estimated similarity with a large node's
+#: pivot must be for a document to be paired with the pivot alone and leave the
+#: node. So a large group of near copies gives about one pair for each member
+#: and tree. The trees have different pivots.
+ALIKE = 0.05
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -58,13 +63,19 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, VALUES)
 
 
-def _children(nodes: np.ndarray, values: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(rows, child nodes). A node picks one position, or two as often as makes up for values that similar sets don't share."""
-    picked = mix(nodes ^ np.uint64(0x5851F42D4C957F2D))
-    twice = (picked >> np.uint64(40)) % np.uint64(1000) < np.uint64(1000 * (1 / similarity - 1))
-    for k, rows in enumerate((np.arange(len(nodes)), np.flatnonzero(twice))):
-        at = ((picked[rows] >> np.uint64(8 * k)) + np.uint64(k)) % np.uint64(VALUES)
-        yield rows, mix(mix(nodes[rows] + at + np.uint64(1)) + values[rows, at.astype(int)])
+def _children(nodes: np.ndarray, values: np.ndarray, similarity: float) -> Iterator[np.ndarray]:
+    """Child nodes of every row, several times.
+
+    A node picks STEP positions for each child, and rows that agree in all of
+    them meet there. It has so many children that a pair at the threshold can
+    expect to meet in one.
+    """
+    for k in range(math.ceil(similarity ** -STEP)):
+        child = mix(nodes + np.uint64(k + 1))
+        for _ in range(STEP):
+            at = (child >> np.uint64(20)) % np.uint64(VALUES)
+            child = mix(mix(child) + values[np.arange(len(nodes)), at.astype(int)])
+        yield child
 
 
 def _branch(similarity: float, trees: int = 0):
@@ -72,19 +83,18 @@ def _branch(similarity: float, trees: int = 0):
     def branch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, values = batch.column("id").to_numpy(zero_copy_only=False), _matrix(batch.column("signature"))
-            pivots = np.zeros(len(ids), np.int64)
             if trees:
                 roots = [np.full(len(ids), x) for x in mix(np.arange(1, trees + 1, dtype=np.uint64))]
             else:
                 pivot = batch.column("pivot").to_numpy(zero_copy_only=False)
-                alike = ((values == _matrix(batch.column("pivot_signature"))).mean(axis=1) >= ALIKE) & (ids != pivot)
+                alike = ((values == _matrix(batch.column("pivot_signature"))).mean(axis=1) >= similarity + ALIKE) & (ids != pivot)
                 yield pa.RecordBatch.from_pydict({"node": np.zeros(alike.sum(), np.int64), "id": ids[alike], "pivot": pivot[alike]})
-                ids, values, pivots = ids[~alike], values[~alike], pivots[~alike]
+                ids, values = ids[~alike], values[~alike]
                 roots = [batch.column("node").to_numpy(zero_copy_only=False).view(np.uint64)[~alike]]
             for nodes in roots:
-                for rows, children in _children(nodes, values, similarity):
-                    yield pa.RecordBatch.from_pydict({"node": children.view(np.int64), "id": ids[rows], "pivot": np.full(len(rows), None, object)},
-                                                     schema=pa.schema({"node": pa.int64(), "id": pa.int64(), "pivot": pa.int64()}))
+                for children in _children(nodes, values, similarity):
+                    yield pa.RecordBatch.from_arrays([pa.array(children.view(np.int64)), pa.array(ids), pa.nulls(len(ids), pa.int64())],
+                                                     ["node", "id", "pivot"])
     return branch
 
 
@@ -117,16 +127,16 @@ def candidate_pairs(sets: DataFrame, similarity: float, trees: int = TREES) -> D
 
 
 def _likely(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose minwise values agree often enough for the similarity, with four standard errors to spare."""
+    """(a, b, agree): pairs whose minwise values agree often enough for the similarity, with four standard errors to spare."""
     least = similarity - 4 * (similarity * (1 - similarity) / VALUES) ** 0.5
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             agree = (_matrix(batch.column("sa")) == _matrix(batch.column("sb"))).mean(axis=1)
-            yield batch.select(["a", "b"]).filter(pa.array(agree >= least))
+            yield batch.select(["a", "b"]).append_column("agree", pa.array(agree)).filter(pa.array(agree >= least))
 
     of = lambda x: sets.select(F.col("id").alias(x), F.col("signature").alias(f"s{x}"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(check, "a long, b long")
+    return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(check, "a long, b long, agree double")
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame, similarity: float, words: int) -> DataFrame:
@@ -141,6 +151,9 @@ def confirmed(docs: DataFrame, pairs: DataFrame, similarity: float, words: int)
             union = np.array([len(x) + len(y) for x, y in zip(a, b)]) - common
             yield piece.rows.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
+    # Texts that are in no pair are left out before anything is shuffled.
+    ids = pairs.select(F.explode(F.array("a", "b", "a", "b")).alias("id")).select(F.xxhash64("id").alias("key"))
+    docs = may_repeat(docs, F.xxhash64("doc_id"), stored(repeated_bits(ids), "paired-bits")).filter("may_repeat")
     of = lambda x, name: docs.select(F.col("doc_id").alias(x), F.col("text").alias(name))
     return pairs.join(of("a", "text"), "a").join(of("b", "other"), "b").mapInArrow(check, "a long, b long")
 
@@ -150,6 +163,30 @@ def _sets(piece, words: int) -> Iterator[np.ndarray]:
     return shingles(piece.hashes(begins, ends), first, words)
 
 
+def _groups(links: DataFrame) -> DataFrame:
+    """(id, component) of all documents with a link; component: the smallest id that links lead to."""
+    linked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    return stored(connected_components(Graph(linked, edges)), "copy-components")
+
+
+def connect(docs: DataFrame, likely: DataFrame, similarity: float, words: int) -> DataFrame:
+    """Groups that the confirmed ones of `likely` make.
+
+    Each document is first compared with the one that seems most like it. A
+    pair within a group that this has made can't change the groups; all other
+    pairs are compared then.
+    """
+    nearest = likely.groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a"))
+    links = stored(confirmed(docs, stored(nearest, "nearest"), similarity, words), "near-copies")
+    groups = _groups(links)
+    of = lambda x: groups.select(F.col("id").alias(x), F.col("component").alias(f"c{x}"))
+    apart = (likely.select("a", "b").join(of("a"), "a", "left").join(of("b"), "b", "left")
+             .filter("ca is null or cb is null or ca <> cb").select("a", "b").join(nearest, ["a", "b"], "left_anti"))
+    more = stored(confirmed(docs, stored(apart, "pairs-apart"), similarity, words), "near-copies")
+    return groups if more.isEmpty() else _groups(links.unionByName(more))
+
+
 def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, trees: int = TREES,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with the group of near copies it belongs to.
@@ -168,9 +205,7 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, trees:
         F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "set-classes")
     vertices = classes.select("id", "signature")
     likely = stored(_likely(vertices, candidate_pairs(vertices, similarity, trees), similarity), "likely-pairs")
-    links = stored(confirmed(docs, likely, similarity, words), "near-copies")
-    linked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    groups = stored(connected_components(Graph(linked, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))), "copy-components")
+    groups = connect(docs, likely, similarity, words)
     of_set = stored(classes.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component")), "set-components")
     return (sets.select("doc_id", "n_shingles", "set_key").join(of_set, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
