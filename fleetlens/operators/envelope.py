@@ -64,7 +64,8 @@ ROM_BODY = body_schema(
 DEVICE_BODY = body_schema(T.StructField("udid", S))
 
 CORRUPT_COL = "_unparsed"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL,
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def envelope_schema(body: T.StructType) -> T.StructType:

@@ -25,14 +25,16 @@ def tokenize(df: DataFrame, text_col: str = "text", out: str = "tokens") -> Data
 
 
 def vector_entries(df: DataFrame, id_col: str, vec_col: str, index_name: str,
-                   value_name: str) -> DataFrame:
-    """Non-zero entries of a vector column as ``(id, index, value)`` rows.
+                   value_name: str, present: str | None = None) -> DataFrame:
+    """Entries of a vector column as ``(id, index, value)`` rows.
 
+    Those that are zero in ``present`` (the column itself unless given) are left out.
     Meant for narrow vectors (a few dozen buckets), which it expands densely.
     """
-    return (df.select(id_col, F.posexplode(vector_to_array(vec_col)).alias(index_name, value_name))
-            .where(F.col(value_name) != 0)
-            .select(id_col, F.col(index_name).cast("int"), value_name))
+    entries = F.arrays_zip(vector_to_array(vec_col).alias("value"), vector_to_array(present or vec_col).alias("present"))
+    return (df.select(id_col, F.posexplode(entries).alias(index_name, "_entry"))
+            .where("_entry.present <> 0")
+            .select(id_col, F.col(index_name).cast("int"), F.col("_entry.value").alias(value_name)))
 
 
 def hashed_tf(tokens: DataFrame, num_features: int = 20, tokens_col: str = "tokens",

@@ -33,8 +33,9 @@ def trailing_sum(df: DataFrame, key: str, time_col: str, value_col: str,
        bucket; copies are dropped after the window;
     3. the per-second result is joined back to the rows.
     """
-    if seconds < 1 or bucket_seconds < seconds:
-        raise ValueError("need 1 <= seconds <= bucket_seconds")
+    if seconds < 1:
+        raise ValueError("seconds must be 1 or more")
+    bucket_seconds = max(bucket_seconds, seconds)
     t = F.col(time_col)
     per_time = df.groupBy(key, time_col).agg(F.sum(value_col).alias("_s"))
     bucket = F.floor(t / bucket_seconds)

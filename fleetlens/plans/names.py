@@ -38,8 +38,9 @@ def read_name_files(spark: SparkSession, glob: str) -> DataFrame:
 
 
 def count_value(c="count") -> F.Column:
-    """A count's number: trimmed of characters up to U+0020, else null."""
-    return trim_controls(F.col(c)).try_cast("double")
+    """A count read as a decimal number, trimmed of characters up to U+0020, else null."""
+    text = trim_controls(F.col(c))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
 
 
 def name_file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

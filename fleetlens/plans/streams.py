@@ -14,7 +14,8 @@ from fleetlens.session import new_shared_path
 from fleetlens.streaming import lifecycle as life
 from fleetlens.streaming import word_counts as wc
 
-FEED_FILE = "feed_lines.parquet"
+#: A glob, so that a single file and a folder of files are both read.
+FEED_FILES = "feed_lines.parque[t]"
 
 
 def _run(result: DataFrame, spark: SparkSession, mode: str) -> str:
@@ -25,7 +26,7 @@ def _run(result: DataFrame, spark: SparkSession, mode: str) -> str:
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wc.read_line_stream(spark, tables_dir, FEED_FILE)
+    return wc.read_line_stream(spark, f"{tables_dir.rstrip('/')}/{FEED_FILES}")
 
 
 def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def watermarked_word_count(spark: SparkSession, tables_dir: str, delay: str = "1
 def app_lifecycle_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lifecycle table upserted from the log table read as a file stream."""
     root = new_shared_path(spark, "lifecycle-table")
-    lines = life.read_log_stream(spark, tables_dir, "device_log_lines.parquet")
+    lines = life.read_log_stream(spark, f"{tables_dir.rstrip('/')}/device_log_lines.parque[t]")
     q = life.start_lifecycle_stream(lines, root, new_shared_path(spark, "lifecycle-checkpoint"))
     q.awaitTermination()
     return life.lifecycle_table(spark, root)

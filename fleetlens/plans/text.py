@@ -46,7 +46,7 @@ def hashed_term_counts(spark: SparkSession, tables_dir: str, num_features: int =
 def text_tfidf(spark: SparkSession, tables_dir: str, num_features: int = 20) -> DataFrame:
     """TF-IDF weight per hash bucket of each description."""
     v = tf.tf_idf(_tokens(spark, tables_dir), num_features)
-    return tf.vector_entries(v, "text_id", "tfidf", "bucket", "weight")
+    return tf.vector_entries(v, "text_id", "tfidf", "bucket", "weight", present="tf")
 
 
 def learned_vocab_counts(spark: SparkSession, tables_dir: str, vocab_size: int = 3,

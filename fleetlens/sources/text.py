@@ -45,7 +45,8 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = True,
     The default mode refuses to overwrite an existing output.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode(mode).option("sep", "\t").option("header", "false").csv(path)
+    (out.write.mode(mode).option("sep", "\t").option("header", "false")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

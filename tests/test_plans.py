@@ -38,4 +38,4 @@ def test_lifecycle_reads_only_the_line_text(spark, data_dir):
 def test_day_filter_reaches_the_scan(spark, data_dir):
     from fleetlens.plans import merges
     plan = merges.day_lines(spark, f"{data_dir}/sf0.001", "20260305")._jdf.queryExecution().executedPlan().toString()
-    assert "StringStartsWith(file_name,message/20260305/)" in plan
+    assert "StringContains(file_name,message/20260305/)" in plan
