@@ -28,13 +28,11 @@ from fleetlens.operators.graph_algorithms import connected_components
 
 #: Minwise values of a set; trees; documents that a node may have to be
 #: compared exhaustively; levels after which nodes of any size are compared;
-#: values that documents must share to go to the same child.
+#: values that documents must share to go to the same child. A document that
+#: seems to reach the threshold with a large node's pivot is paired with the
+#: pivot alone and leaves the node, so a large group of near copies gives about
+#: one pair for each member and tree. The trees have different pivots.
 VALUES, TREES, LEAF, LEVELS, STEP = 64, 10, 32, 12, 3
-#: How far above the threshold the estimated similarity with a large node's
-#: pivot must be for a document to be paired with the pivot alone and leave the
-#: node. So a large group of near copies gives about one pair for each member
-#: and tree. The trees have different pivots.
-ALIKE = 0.05
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -87,7 +85,7 @@ def _branch(similarity: float, trees: int = 0):
                 roots = [np.full(len(ids), x) for x in mix(np.arange(1, trees + 1, dtype=np.uint64))]
             else:
                 pivot = batch.column("pivot").to_numpy(zero_copy_only=False)
-                alike = ((values == _matrix(batch.column("pivot_signature"))).mean(axis=1) >= similarity + ALIKE) & (ids != pivot)
+                alike = ((values == _matrix(batch.column("pivot_signature"))).mean(axis=1) >= similarity) & (ids != pivot)
                 yield pa.RecordBatch.from_pydict({"node": np.zeros(alike.sum(), np.int64), "id": ids[alike], "pivot": pivot[alike]})
                 ids, values = ids[~alike], values[~alike]
                 roots = [batch.column("node").to_numpy(zero_copy_only=False).view(np.uint64)[~alike]]
