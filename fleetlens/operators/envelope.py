@@ -15,14 +15,16 @@ Validity, in order of the tests:
 
 The parse is done by ``from_json`` in permissive mode. A field whose JSON
 type does not fit the schema is nulled on its own and the rest of the record
-is kept, so one odd sub-message does not spoil its siblings. Such a record is
-also flagged in a corrupt-record column; only for those rare rows is the text
-checked a second time to tell "not an object" from "object with odd fields".
+is kept. Such a record is also flagged in a corrupt-record column. Only for
+flagged rows is the text checked a second time, to tell "not an object" from
+"object with odd fields", and is a list that was nulled for one odd element
+read again element by element, so that its valid neighbours stay. There, a
+text that itself holds an object is read like that object.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,7 +71,46 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL,
 
 
 def envelope_schema(body: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField("body", body), T.StructField(CORRUPT_COL, S)])
+    """Schema of a payload put into a list, where text after an object shows as an error."""
+    return T.StructType([T.StructField("all", T.ArrayType(T.StructType([T.StructField("body", body)]))),
+                         T.StructField(CORRUPT_COL, S)])
+
+
+def _objects(texts: Column, element: T.StructType) -> Column:
+    """The JSON objects among ``texts``, with the same done for lists of objects in them."""
+    def read(text: Column) -> Column:
+        found = F.from_json(text, element, _JSON_OPTIONS)
+        for f in element:
+            if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType):
+                inner = F.from_json(text, f"{f.name} array<string>", _JSON_OPTIONS).getField(f.name)
+                found = found.withField(f.name, F.coalesce(found.getField(f.name),
+                                                           _objects(inner, f.dataType.elementType)))
+        return found
+    return F.transform(F.filter(texts, lambda t: F.json_object_keys(t).isNotNull()), read)
+
+
+def _envelope(payload: Column, body: T.StructType) -> Column:
+    """One-element array of ``(body, is_object)`` for a payload."""
+    listed = F.concat(F.lit('{"all":['), payload, F.lit("]}"))
+
+    def look(parsed: Column) -> Column:
+        flagged = parsed.getField(CORRUPT_COL).isNotNull()
+        first = F.get(parsed.getField("all"), F.lit(0))
+        is_object = ((F.size(parsed.getField("all")) == 1) & first.isNotNull() & payload.endswith("}")
+                     & (~flagged | F.json_object_keys(listed).isNotNull()))
+        found = first.getField("body")
+        if "data" in body.fieldNames():
+            element = body["data"].dataType.elementType
+            data = found.getField("data")
+            spoilt = data.isNull()
+            if "data" in element.fieldNames():
+                spoilt |= F.exists(data, lambda e: (e.getField("protol_type") == "apkinfo") & e.getField("data").isNull())
+            texts = F.from_json(payload, "body struct<data array<string>>", _JSON_OPTIONS).getField("body").getField("data")
+            found = F.when(flagged & found.isNotNull() & spoilt,
+                           found.withField("data", _objects(texts, element))).otherwise(found)
+        return F.struct(found.alias("body"), F.coalesce(is_object, F.lit(False)).alias("is_object"))
+
+    return F.transform(F.array(F.from_json(listed, envelope_schema(body), _JSON_OPTIONS)), look)
 
 
 def classify_lines(lines: DataFrame, body: T.StructType = DEVICE_BODY,
@@ -87,17 +128,10 @@ def classify_lines(lines: DataFrame, body: T.StructType = DEVICE_BODY,
         F.size(parts).alias("_fields"),
         trim_controls(F.get(parts, 0)).alias("source"),
         trim_controls(F.get(parts, 2)).alias("_payload"))
-    parsed = split.select(
-        *keep, "_fields", "source", "_payload",
-        F.inline(F.array(F.struct(
-            F.from_json("_payload", envelope_schema(body), _JSON_OPTIONS).alias("_parsed")))))
+    parsed = split.select(*keep, "_fields", "source", F.explode(_envelope(F.col("_payload"), body)).alias("_parsed"))
     p = F.col("_parsed")
-    # A clean parse means the text is an object; a flagged one gets a second
-    # look with json_object_keys, which is null unless the text is an object.
-    is_object = p.isNotNull() & (p.getField(CORRUPT_COL).isNull()
-                                 | F.json_object_keys("_payload").isNotNull())
     reason = (F.when(F.col("_fields") != 3, F.lit("fields"))
-              .when(~is_object, F.lit("json"))
+              .when(~p.getField("is_object"), F.lit("json"))
               .when(p.getField("body").isNull(), F.lit("body")))
     return parsed.select(*keep, "source", p.getField("body").alias("body"),
                          reason.alias("reason"))
@@ -108,11 +142,3 @@ def parse_envelopes(lines: DataFrame, body: T.StructType = APPS_BODY,
     """Valid lines as ``(*keep, source, body)``; rejected lines are dropped."""
     return (classify_lines(lines, body, value_col, keep)
             .where(F.col("reason").isNull()).drop("reason"))
-
-
-def rejected_lines(lines: DataFrame, value_col: str = "value",
-                   keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Lines that fail the envelope tests, with the first failed test."""
-    return (classify_lines(lines, DEVICE_BODY, value_col, keep)
-            .where(F.col("reason").isNotNull())
-            .select(*keep, "reason"))

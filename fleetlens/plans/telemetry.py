@@ -7,7 +7,7 @@ loaded from (``run_*`` functions).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import telemetry as tel
@@ -119,16 +119,15 @@ def log_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_lines(lines: DataFrame, quarantine_dir: str) -> dict[str, int]:
     """Write rejected lines (with their text and reason) to ``quarantine_dir``.
 
-    Returns the numbers of accepted and rejected lines, counted by one
-    aggregate over the same classified lines the quarantine was written from.
+    Returns the numbers of accepted and rejected lines, counted during the write.
     """
-    classified = classify_lines(lines, DEVICE_BODY, keep=tuple(lines.columns))
+    counts = Observation()
+    classified = classify_lines(lines, DEVICE_BODY, keep=tuple(lines.columns)).observe(
+        counts, F.count_if(F.col("reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"))
     (classified.where(F.col("reason").isNotNull()).drop("source", "body")
      .write.mode("errorifexists").parquet(quarantine_dir))
-    row = classified.agg(
-        F.count_if(F.col("reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
-    return {"accepted": int(row["accepted"]), "rejected": int(row["rejected"])}
+    return counts.get
 
 
 # Jobs over raw log folders: read gzip text under dated folders, skip

@@ -121,6 +121,36 @@ def test_rejection_reasons(spark):
     assert [r.reason for r in got.collect()] == ["fields", "json", "json", "body", "body", None]
 
 
+@pytest.mark.parametrize("change", [
+    lambda v: v + " junk",
+    lambda v: v + v.split("\t")[2],
+    lambda v: v + "," + v.split("\t")[2],
+    lambda v: v.replace('"', "'"),
+    lambda v: v.replace('"ver_code": "1"', '"ver_code": NaN'),
+])
+def test_text_that_is_not_one_json_object_is_rejected(spark, change):
+    # Deliberately corrupted payloads, made up for the test.
+    df = lines_df(spark, [change(line(direct([app()])))])
+    assert [r.reason for r in classify_lines(df).collect()] == ["json"]
+    assert tel.app_lifecycle(df).count() == 0
+
+
+def test_odd_list_elements_leave_their_neighbours(spark):
+    odd = ["x", 3, [1], None]
+    mixed = [app(md5="a"), *odd, app(md5="b")]
+    sub = {"protol_type": "apkinfo", "apk_flag": "all", "data": mixed}
+    batched = {"protol_type": "multi_message", "agent_id": "ag", "udid": "u1"}
+    for data in ([*odd, sub], [sub, {"protol_type": "heartbeat", "data": {"x": 1}}]):
+        got = tel.app_lifecycle(lines_df(spark, [line({**batched, "data": data})]), times_from="item")
+        assert sorted(r.md5 for r in got.collect()) == ["a", "b"]
+    df = lines_df(spark, [line(direct(mixed))])
+    assert sorted(r.md5 for r in tel.app_lifecycle(df).collect()) == ["a", "b"]
+    assert sorted(r.md5 for r in tel.app_inventory(df).collect()) == ["a", "b"]
+    rom = {"protol_type": "rom_file", "rom_file": {"/system/framework/arm/boot.art": "x"}}
+    start = {"protol_type": "start_info", "agent_id": "ag", "udid": "u1", "data": [*odd, rom]}
+    assert [r.arm_art for r in tel.firmware_fingerprints(lines_df(spark, [line(start)])).collect()] == ["x"]
+
+
 def test_lifecycle_ignores_repeats_and_partitioning(spark, data_dir):
     lines = spark.read.parquet(f"{data_dir}/sf0.001/device_log_lines.parquet")
     base = rows_of(tel.app_lifecycle(lines))
