@@ -18,6 +18,8 @@ from fleetlens.llm.batches import Texts, mix, texts
 
 #: Hashed character strings for which each language has a score; string length in bytes.
 SLOTS, LENGTH = 1 << 16, 4
+#: Words that are labelled at a time.
+BLOCK = 1 << 14
 #: Log-likelihood that a change of language costs, and that a letter of a script foreign to the language does.
 SWITCH, FOREIGN = 20.0, 8.0
 
@@ -69,16 +71,23 @@ def label_words(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     gain = np.cumsum(np.vstack([np.zeros(scores.shape[1]), scores - scores[:, [best]]]), axis=0, dtype=float)
     if (gain - np.minimum.accumulate(gain, axis=0)).max() <= switch / 2:
         return np.full(len(scores), best)
-    came, value = np.empty(scores.shape, np.int64), np.zeros(scores.shape[1])
-    stay = np.arange(scores.shape[1])
-    for i, row in enumerate(scores):
-        top = int(value.argmax())
-        came[i] = np.where(value >= value[top] - switch, stay, top)
-        value = np.maximum(value, value[top] - switch) + row
-    labels = np.empty(len(scores), np.int64)
-    at = int(value.argmax())
-    for i in range(len(scores) - 1, -1, -1):
-        labels[i], at = at, came[i, at]
+    # Plain numbers are faster here than arrays of one row; BLOCK words at a time bound the memory.
+    came, value = np.empty(scores.shape, np.int32), [0.0] * scores.shape[1]
+    for begin in range(0, len(scores), BLOCK):
+        steps = []
+        for row in scores[begin:begin + BLOCK].tolist():
+            most = max(value)
+            top, least = value.index(most), most - switch
+            steps.append([i if v >= least else top for i, v in enumerate(value)])
+            value = [max(v, least) + r for v, r in zip(value, row)]
+        came[begin:begin + BLOCK] = steps
+    labels, at = np.empty(len(scores), np.int64), value.index(max(value))
+    for begin in reversed(range(0, len(scores), BLOCK)):
+        back = []
+        for step in reversed(came[begin:begin + BLOCK].tolist()):
+            back.append(at)
+            at = step[at]
+        labels[begin:begin + BLOCK] = back[::-1]
     return labels
 
 
