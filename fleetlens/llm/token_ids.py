@@ -11,6 +11,11 @@ from tokenizers import Tokenizer
 #: How byte-level tokenizers cut a text before merging; no token crosses a cut.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: The character that stands for each byte in a byte-level vocabulary: itself if
+#: it prints, otherwise the next one from 256 on.
+_PRINTS = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTS)}
+
 #: Encoded words that are remembered before the memory is emptied.
 REMEMBERED = 1_000_000
 
@@ -47,15 +52,21 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         spec = json.loads(definition)
         cut = spec.get("pre_tokenizer") or {}
-        self.by_word = (cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
+        self.by_word = (spec["model"]["type"] == "BPE" and cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
                         and not spec.get("normalizer") and not spec.get("truncation") and not spec.get("padding"))
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
-        self.first, self.later = _Ids(self._whole, ""), _Ids(self._whole, " ")
+        self.merge = self.tokenizer.model.tokenize
+        self.first, self.later = _Ids(self._piece, ""), _Ids(self._piece, " ")
         self.vocabulary = self.tokenizer.get_vocab_size()
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a text without cuts, straight from the merges."""
+        tokens = self.merge(piece.encode().decode("latin-1").translate(BYTE_CHARS))
+        return np.array([t.id for t in tokens], "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if not text:
