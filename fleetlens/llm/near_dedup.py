@@ -15,9 +15,11 @@ import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from hashlib import blake2b
+from itertools import count as count_from
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from fleetlens.llm.batches import mix, shingles, texts
@@ -27,19 +29,19 @@ from fleetlens.operators.graph import Graph
 from fleetlens.operators.graph_algorithms import connected_components
 
 #: Minwise values of a set; trees; documents that a node may have to be
-#: compared exhaustively; levels after which nodes of any size are compared;
-#: values that documents must share to go to the same child. A document that
-#: seems to reach the threshold with a large node's pivot is paired with the
-#: pivot alone and leaves the node, so a large group of near copies gives about
-#: one pair for each member and tree. The trees have different pivots.
-VALUES, TREES, LEAF, LEVELS, STEP = 64, 10, 32, 12, 3
+#: compared exhaustively; levels after which a node has one child only; values
+#: that documents must share to go to the same child; pivots of a large node.
+#: A document that seems to reach the threshold with a pivot is paired with it
+#: alone and leaves the node, so a large group of near copies gives about one
+#: pair for each member and tree. The trees have different pivots.
+VALUES, TREES, LEAF, LEVELS, STEP, PIVOTS = 64, 10, 32, 12, 3, 8
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _signature(values: np.ndarray) -> np.ndarray:
     low = [np.multiply.outer(values[i:i + 2048], _FACTORS).min(axis=0) for i in range(0, len(values), 2048)]
-    return (reduce(np.minimum, low) >> np.uint64(32)).astype("<u4")
+    return (mix(reduce(np.minimum, low)) >> np.uint64(48)).astype("<u2")
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -58,17 +60,16 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, VALUES)
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, VALUES)
 
 
-def _children(nodes: np.ndarray, values: np.ndarray, similarity: float) -> Iterator[np.ndarray]:
-    """Child nodes of every row, several times.
+def _children(nodes: np.ndarray, values: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """Child nodes of every row, `count` times.
 
     A node picks STEP positions for each child, and rows that agree in all of
-    them meet there. It has so many children that a pair at the threshold can
-    expect to meet in one.
+    them meet there.
     """
-    for k in range(math.ceil(similarity ** -STEP)):
+    for k in range(count):
         child = mix(nodes + np.uint64(k + 1))
         for _ in range(STEP):
             at = (child >> np.uint64(20)) % np.uint64(VALUES)
@@ -76,65 +77,113 @@ def _children(nodes: np.ndarray, values: np.ndarray, similarity: float) -> Itera
         yield child
 
 
-def _branch(similarity: float, trees: int = 0):
-    """Arrow function from (id, signature) to the first nodes, or from nodes with their pivot to children and pairs."""
+def _first_nodes(trees: int, count: int):
+    """Arrow function from (id, signature) to the first nodes of every tree."""
+    def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = _matrix(batch.column("signature"))
+            for root in mix(np.arange(1, trees + 1, dtype=np.uint64)):
+                for children in _children(np.full(len(values), root), values, count):
+                    yield pa.RecordBatch.from_arrays([pa.array(children.view(np.int64)), batch.column("id")], ["node", "id"])
+    return first
+
+
+def _branch(similarity: float, count: int):
+    """Arrow function from rows with their node's pivots to one table of three kinds of rows.
+
+    Rows of small nodes, which have no pivots, stay as they are. In a large
+    node a row is linked with the pivot most like it, and pivots with each
+    other. A row that reaches the similarity with a pivot leaves the node; the
+    others go to the child nodes.
+    """
+    near = similarity - (similarity * (1 - similarity) / VALUES) ** 0.5
+
     def branch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, values = batch.column("id").to_numpy(zero_copy_only=False), _matrix(batch.column("signature"))
-            if trees:
-                roots = [np.full(len(ids), x) for x in mix(np.arange(1, trees + 1, dtype=np.uint64))]
-            else:
-                pivot = batch.column("pivot").to_numpy(zero_copy_only=False)
-                alike = ((values == _matrix(batch.column("pivot_signature"))).mean(axis=1) >= similarity) & (ids != pivot)
-                yield pa.RecordBatch.from_pydict({"node": np.zeros(alike.sum(), np.int64), "id": ids[alike], "pivot": pivot[alike]})
-                ids, values = ids[~alike], values[~alike]
-                roots = [batch.column("node").to_numpy(zero_copy_only=False).view(np.uint64)[~alike]]
-            for nodes in roots:
-                for children in _children(nodes, values, similarity):
-                    yield pa.RecordBatch.from_arrays([pa.array(children.view(np.int64)), pa.array(ids), pa.nulls(len(ids), pa.int64())],
-                                                     ["node", "id", "pivot"])
+            is_small = batch.column("pivots").is_null()
+            small, large = batch.filter(is_small), batch.filter(pc.invert(is_small))
+            yield _rows("small", small.column("node"), small.column("id"), small.column("signature"))
+            if not len(large):
+                continue
+            ids, values = large.column("id").to_numpy(zero_copy_only=False), _matrix(large.column("signature"))
+            pivots = large.column("pivots")
+            sizes, pivots = pc.list_value_length(pivots).to_numpy(), pivots.flatten()
+            of, pivot = np.repeat(np.arange(len(ids)), sizes), pivots.field("id").to_numpy(zero_copy_only=False)
+            agree = (values[of] == _matrix(pivots.field("signature"))).mean(axis=1)
+            itself = ids[of] == pivot
+            agree[itself] = -1
+            begins = np.cumsum(sizes) - sizes
+            most, is_pivot = np.maximum.reduceat(agree, begins), np.logical_or.reduceat(itself, begins)
+            link = (agree >= near) & ((agree == most[of]) | is_pivot[of])
+            yield _rows("link", pa.nulls(link.sum(), pa.int64()), pa.array(ids[of][link]), None, pivot[link], agree[link])
+            stay = most < similarity
+            rest = large.filter(pa.array(stay))
+            for children in _children(rest.column("node").to_numpy(zero_copy_only=False).view(np.uint64), values[stay], count):
+                yield _rows("child", pa.array(children.view(np.int64)), rest.column("id"), rest.column("signature"))
     return branch
 
 
-def candidate_pairs(sets: DataFrame, similarity: float, trees: int = TREES) -> DataFrame:
-    """Different pairs (a, b), a < b, of `sets` (id, signature) that meet in a small node or are alike in a large one."""
-    columns = "node long, id long, pivot long"
-    nodes = stored(sets.mapInArrow(_branch(similarity, trees), columns), "tree-nodes")
-    pairs = []
-    for level in range(1, LEVELS + 1):
-        members = nodes.filter("pivot is null").select("node", "id")
-        sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", "node").alias("h"), "id"))["id"].alias("pivot"))
-        shared = stored(members.join(stored(sizes.filter("n > 1"), "node-sizes"), "node"), "shared-nodes")
-        # Trees often find the same few documents; equal lists are compared once.
-        small = (shared.filter(F.col("n") <= LEAF).groupBy("node").agg(F.sort_array(F.collect_set("id")).alias("ids"))
-                 .select("ids").distinct().select("ids", F.posexplode("ids").alias("at", "a"))
-                 .select("a", F.explode(F.expr("slice(ids, at + 2, size(ids))")).alias("b")))
-        pairs.append(stored(small.distinct(), "small-node-pairs"))
-        large = shared.filter(F.col("n") > LEAF)
-        if large.isEmpty():
-            break
-        if level == LEVELS:
-            other = large.select("node", F.col("id").alias("b"))
-            pairs.append(large.select("node", F.col("id").alias("a")).join(other, "node").filter("a < b").select("a", "b"))
-            break
-        pivots = large.select("node", "pivot").distinct().join(sets.select(F.col("id").alias("pivot"), F.col("signature").alias("pivot_signature")), "pivot")
-        nodes = stored(large.select("node", "id").join(sets, "id").join(stored(pivots, "pivots"), "node")
-                       .mapInArrow(_branch(similarity), columns), "tree-nodes")
-        pairs.append(nodes.filter("pivot is not null").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")))
-    return reduce(DataFrame.unionByName, pairs).distinct()
+def _rows(kind: str, node: pa.Array, ids: pa.Array, signature=None, other=None, agree=None) -> pa.RecordBatch:
+    n = len(ids)
+    return pa.RecordBatch.from_arrays([
+        pa.array([kind] * n, pa.string()), node, ids, pa.nulls(n, pa.binary()) if signature is None else signature,
+        pa.nulls(n, pa.int64()) if other is None else pa.array(other), pa.nulls(n, pa.float64()) if agree is None else pa.array(agree)],
+        ["kind", "node", "id", "signature", "other", "agree"])
+
 
+def _compare(similarity: float):
+    """Arrow function from the members of small nodes to the pairs (a, b, agree) that may reach the similarity.
 
-def _likely(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """(a, b, agree): pairs whose minwise values agree often enough for the similarity, with four standard errors to spare."""
+    Minwise values have to agree often enough, with four standard errors to spare.
+    """
     least = similarity - 4 * (similarity * (1 - similarity) / VALUES) ** 0.5
 
-    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            agree = (_matrix(batch.column("sa")) == _matrix(batch.column("sb"))).mean(axis=1)
-            yield batch.select(["a", "b"]).append_column("agree", pa.array(agree)).filter(pa.array(agree >= least))
-
-    of = lambda x: sets.select(F.col("id").alias(x), F.col("signature").alias(f"s{x}"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(check, "a long, b long, agree double")
+            sizes = pc.list_value_length(batch.column("members")).to_numpy(zero_copy_only=False)
+            members = batch.column("members").flatten()
+            ids, values = members.field("id").to_numpy(zero_copy_only=False), _matrix(members.field("signature"))
+            begins = np.cumsum(sizes) - sizes
+            for size in np.unique(sizes):
+                one, two = np.triu_indices(size, 1)
+                same_size = begins[sizes == size]
+                for i in range(0, len(same_size), step := max(1, (1 << 17) // len(one))):
+                    at = same_size[i:i + step, None]
+                    a, b = (at + one).ravel(), (at + two).ravel()
+                    agree = (values[a] == values[b]).mean(axis=1)
+                    a, b, agree = a[agree >= least], b[agree >= least], agree[agree >= least]
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(agree)], ["a", "b", "agree"])
+    return compare
+
+
+def likely_pairs(sets: DataFrame, similarity: float, trees: int = TREES) -> DataFrame:
+    """Pairs (a, b, agree), a < b, of `sets` (id, signature) that meet in a tree and whose minwise values mostly agree."""
+    # So many children that a pair at the similarity can expect to meet in one.
+    count = math.ceil(similarity ** -STEP)
+    nodes = stored(sets.mapInArrow(_first_nodes(trees, count), "node long, id long"), "tree-nodes")
+    shared = stored(nodes.groupBy("node").count().filter("count > 1").select("node"), "shared-nodes")
+    rows = stored(nodes.join(shared, "node").join(sets, "id").select("node", "id", "signature"), "node-members")
+    small, links = [], []
+    for level in count_from(1):
+        h = F.xxhash64("id", "node")
+        pivots = (rows.groupBy("node", F.pmod(h, F.lit(PIVOTS)).alias("part"))
+                  .agg(F.count("*").alias("n"), F.min(F.struct(h.alias("h"), "id", "signature")).alias("pivot"))
+                  .groupBy("node").agg(F.sum("n").alias("n"), F.collect_list(F.struct("pivot.id", "pivot.signature")).alias("pivots"))
+                  .filter(F.col("n") > LEAF).select("node", "pivots"))
+        pivots = stored(pivots, "pivots")
+        if pivots.isEmpty():
+            small.append(rows)
+            break
+        found = stored(rows.join(pivots, "node", "left").mapInArrow(
+            _branch(similarity, count if level < LEVELS else 1),
+            "kind string, node long, id long, signature binary, other long, agree double"), "branched-nodes")
+        of_kind = lambda kind: found.filter(F.col("kind") == kind)
+        small.append(of_kind("small").select("node", "id", "signature"))
+        links.append(of_kind("link").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), "agree"))
+        rows = of_kind("child").select("node", "id", "signature")
+    met = (reduce(DataFrame.unionByName, small).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("id", "signature"))).alias("members"))
+           .filter("size(members) > 1").select("members").mapInArrow(_compare(similarity), "a long, b long, agree double"))
+    return reduce(DataFrame.unionByName, links, met).groupBy("a", "b").agg(F.max("agree").alias("agree"))
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame, similarity: float, words: int) -> DataFrame:
@@ -161,28 +210,40 @@ def _sets(piece, words: int) -> Iterator[np.ndarray]:
     return shingles(piece.hashes(begins, ends), first, words)
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    """(id, component) of all documents with a link; component: the smallest id that links lead to."""
-    linked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    return stored(connected_components(Graph(linked, edges)), "copy-components")
+def _roots(links: DataFrame) -> DataFrame:
+    """(id, root): where each document ends that follows `links` (id, root), one for each id and always to a smaller one."""
+    while True:
+        further = links.select(F.col("id").alias("root"), F.col("root").alias("further"))
+        jumped = stored(links.join(further, "root", "left").select(
+            "id", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "link-roots")
+        links = jumped.select("id", "root")
+        if jumped.filter("moved").isEmpty():
+            return links
 
 
 def connect(docs: DataFrame, likely: DataFrame, similarity: float, words: int) -> DataFrame:
-    """Groups that the confirmed ones of `likely` make.
+    """(id, component) of the groups that the confirmed ones of `likely` make; documents alone may be missing.
 
-    Each document is first compared with the one that seems most like it. A
-    pair within a group that this has made can't change the groups; all other
-    pairs are compared then.
+    Each document is first compared with one that seems clearly alike, the
+    smallest id of these, or else with the one most like it. A pair within a
+    group that this has made can't change the groups; all other pairs are
+    compared then, and their links connect whole groups.
     """
-    nearest = likely.groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a"))
-    links = stored(confirmed(docs, stored(nearest, "nearest"), similarity, words), "near-copies")
-    groups = _groups(links)
-    of = lambda x: groups.select(F.col("id").alias(x), F.col("component").alias(f"c{x}"))
-    apart = (likely.select("a", "b").join(of("a"), "a", "left").join(of("b"), "b", "left")
-             .filter("ca is null or cb is null or ca <> cb").select("a", "b").join(nearest, ["a", "b"], "left_anti"))
-    more = stored(confirmed(docs, stored(apart, "pairs-apart"), similarity, words), "near-copies")
-    return groups if more.isEmpty() else _groups(links.unionByName(more))
+    clear = F.least("agree", F.lit(similarity + (similarity * (1 - similarity) / VALUES) ** 0.5))
+    first = stored(likely.groupBy("b").agg(F.max_by("a", F.struct(clear.alias("clear"), -F.col("a"))).alias("a")), "first-pairs")
+    groups = _roots(confirmed(docs, first, similarity, words).select(F.col("b").alias("id"), F.col("a").alias("root")))
+    of = lambda x: groups.select(F.col("id").alias(x), F.col("root").alias(f"r{x}"))
+    rooted = lambda pairs: (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+                            .select("a", "b", F.coalesce("ra", "a").alias("src"), F.coalesce("rb", "b").alias("dst")).filter("src <> dst"))
+    apart = stored(rooted(likely.select("a", "b")).select("a", "b").join(first, ["a", "b"], "left_anti"), "pairs-apart")
+    links = stored(rooted(confirmed(docs, apart, similarity, words)).select("src", "dst").distinct(), "group-links")
+    if links.isEmpty():
+        return groups.withColumnRenamed("root", "component")
+    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    joined = stored(connected_components(Graph(ends, links)), "joined-groups")
+    members = groups.unionByName(ends.select("id", F.col("id").alias("root")))
+    return (members.join(joined.withColumnRenamed("id", "root"), "root", "left")
+            .select("id", F.coalesce("component", "root").alias("component")))
 
 
 def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, trees: int = TREES,
@@ -202,7 +263,7 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, trees:
     classes = stored(sets.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "set-classes")
     vertices = classes.select("id", "signature")
-    likely = stored(_likely(vertices, candidate_pairs(vertices, similarity, trees), similarity), "likely-pairs")
+    likely = stored(likely_pairs(vertices, similarity, trees), "likely-pairs")
     groups = connect(docs, likely, similarity, words)
     of_set = stored(classes.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component")), "set-components")
     return (sets.select("doc_id", "n_shingles", "set_key").join(of_set, "set_key", "left")
