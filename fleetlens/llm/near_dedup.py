@@ -30,11 +30,12 @@ from fleetlens.operators.graph_algorithms import connected_components
 
 #: Minwise values of a set; trees; documents that a node may have to be
 #: compared exhaustively; levels after which a node has one child only; values
-#: that documents must share to go to the same child; pivots of a large node.
-#: A document that seems to reach the threshold with a pivot is paired with it
-#: alone and leaves the node, so a large group of near copies gives about one
-#: pair for each member and tree. The trees have different pivots.
-VALUES, TREES, LEAF, LEVELS, STEP, PIVOTS = 64, 10, 32, 12, 3, 8
+#: that documents must share to go to the same first node, and to the same child
+#: of a large one; pivots of a large node. A document that seems to reach the
+#: threshold with a pivot is paired with it alone and leaves the node, so a large
+#: group of near copies gives about one pair for each member and tree. The trees
+#: have different pivots.
+VALUES, TREES, LEAF, LEVELS, STEP, LATER_STEP, PIVOTS = 64, 10, 32, 6, 3, 6, 8
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -63,15 +64,15 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, VALUES)
 
 
-def _children(nodes: np.ndarray, values: np.ndarray, count: int) -> Iterator[np.ndarray]:
+def _children(nodes: np.ndarray, values: np.ndarray, count: int, step: int = STEP) -> Iterator[np.ndarray]:
     """Child nodes of every row, `count` times.
 
-    A node picks STEP positions for each child, and rows that agree in all of
-    them meet there.
+    A node picks `step` positions for each child, and rows that agree in all
+    of them meet there.
     """
     for k in range(count):
         child = mix(nodes + np.uint64(k + 1))
-        for _ in range(STEP):
+        for _ in range(step):
             at = (child >> np.uint64(20)) % np.uint64(VALUES)
             child = mix(mix(child) + values[np.arange(len(nodes)), at.astype(int)])
         yield child
@@ -118,7 +119,7 @@ def _branch(similarity: float, count: int):
             yield _rows("link", pa.nulls(link.sum(), pa.int64()), pa.array(ids[of][link]), None, pivot[link], agree[link])
             stay = most < similarity
             rest = large.filter(pa.array(stay))
-            for children in _children(rest.column("node").to_numpy(zero_copy_only=False).view(np.uint64), values[stay], count):
+            for children in _children(rest.column("node").to_numpy(zero_copy_only=False).view(np.uint64), values[stay], count, LATER_STEP):
                 yield _rows("child", pa.array(children.view(np.int64)), rest.column("id"), rest.column("signature"))
     return branch
 
@@ -159,8 +160,8 @@ def _compare(similarity: float):
 def likely_pairs(sets: DataFrame, similarity: float, trees: int = TREES) -> DataFrame:
     """Pairs (a, b, agree), a < b, of `sets` (id, signature) that meet in a tree and whose minwise values mostly agree."""
     # So many children that a pair at the similarity can expect to meet in one.
-    count = math.ceil(similarity ** -STEP)
-    nodes = stored(sets.mapInArrow(_first_nodes(trees, count), "node long, id long"), "tree-nodes")
+    first_count, count = (math.ceil(similarity ** -step) for step in (STEP, LATER_STEP))
+    nodes = stored(sets.mapInArrow(_first_nodes(trees, first_count), "node long, id long"), "tree-nodes")
     shared = stored(nodes.groupBy("node").count().filter("count > 1").select("node"), "shared-nodes")
     rows = stored(nodes.join(shared, "node").join(sets, "id").select("node", "id", "signature"), "node-members")
     small, links = [], []
