@@ -1,12 +1,13 @@
 """Groups of documents that share most of their word shingles.
 
 A set-similarity join along chosen paths. Each document is described by 64
-minwise values of its shingle set. A tree sends documents to child nodes by
-the value at a position that the node picks, so that similar documents tend to
+minwise values of its shingle set, which decide its way, and by a sketch, which
+tells how alike two documents are. A tree sends documents to child nodes by
+the values at positions that the node picks, so that similar documents tend to
 stay together and others part. Small nodes are compared exhaustively; large
-ones branch again. Independent trees are repeated until a pair at the
-threshold is found with the recall wanted, and every pair is then confirmed on
-the full sets.
+ones branch again until all their documents are known to be in one group.
+Independent trees are repeated until a pair at the threshold is found with the
+recall wanted, and every pair is then confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,21 +29,38 @@ from fleetlens.llm.exact_dedup import may_repeat, repeated_bits
 from fleetlens.operators.graph import Graph
 from fleetlens.operators.graph_algorithms import connected_components
 
-#: Minwise values of a set; trees; documents that a node may have to be
-#: compared exhaustively; levels after which a node has one child only; values
-#: that documents must share to go to the same first node, and to the same child
-#: of a large one; pivots of a large node. A document that seems to reach the
-#: threshold with a pivot is paired with it alone and leaves the node, so a large
-#: group of near copies gives about one pair for each member and tree. The trees
-#: have different pivots.
-VALUES, TREES, LEAF, LEVELS, STEP, LATER_STEP, PIVOTS = 64, 10, 32, 6, 3, 6, 8
+#: Minwise values of a set; bytes of its sketch; trees; documents that a node may
+#: have to be compared exhaustively; levels after which a node has one child only;
+#: values that documents must share to go to the same first node, and to the same
+#: child of a large one; pivots of a large node.
+VALUES, SKETCH, TREES, LEAF, LEVELS, STEP, LATER_STEP, PIVOTS = 64, 256, 10, 32, 6, 3, 6, 8
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def _signature(values: np.ndarray) -> np.ndarray:
+#: Where the ranges of hashes begin that have one byte of the sketch each.
+_RANGES = np.arange(SKETCH, dtype=np.uint64) * np.uint64((1 << 64) // SKETCH)
+
+
+def _signature(values: np.ndarray) -> bytes:
+    """Minwise values and sketch of sorted hashes: a byte of the smallest hash in each range, 0 where there is none."""
     low = [np.multiply.outer(values[i:i + 2048], _FACTORS).min(axis=0) for i in range(0, len(values), 2048)]
-    return (mix(reduce(np.minimum, low)) >> np.uint64(48)).astype("<u2")
+    begins = np.searchsorted(values, _RANGES)
+    ends = np.append(begins[1:], len(values))
+    smallest = values[np.minimum(begins, len(values) - 1)]
+    sketch = np.where(begins < ends, smallest % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8)
+    return (mix(reduce(np.minimum, low)) >> np.uint64(48)).astype("<u2").tobytes() + sketch.tobytes()
+
+
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated similarity of the sets behind two arrays of sketches."""
+    either = a | b
+    return ((a == b) & (either > 0)).sum(axis=-1) / (either > 0).sum(axis=-1)
+
+
+def _error(similarity: float) -> float:
+    """Standard error of the estimate."""
+    return (similarity * (1 - similarity) / SKETCH) ** 0.5
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -54,14 +72,16 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 piece.rows.column("doc_id"), pa.array([len(s) for s in found], pa.int64()),
                 pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in found], pa.binary()),
-                pa.array([_signature(s).tobytes() if len(s) else None for s in found], pa.binary())],
+                pa.array([_signature(s) if len(s) else None for s in found], pa.binary())],
                 ["doc_id", "n_shingles", "set_key", "signature"])
 
     return docs.mapInArrow(sets, "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, VALUES)
+def _matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The minwise values and the sketches of signatures."""
+    both = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 2 * VALUES + SKETCH)
+    return np.ascontiguousarray(both[:, :2 * VALUES]).view("<u2"), both[:, 2 * VALUES:]
 
 
 def _children(nodes: np.ndarray, values: np.ndarray, count: int, step: int = STEP) -> Iterator[np.ndarray]:
@@ -82,107 +102,132 @@ def _first_nodes(trees: int, count: int):
     """Arrow function from (id, signature) to the first nodes of every tree."""
     def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = _matrix(batch.column("signature"))
+            values, _ = _matrix(batch.column("signature"))
             for root in mix(np.arange(1, trees + 1, dtype=np.uint64)):
                 for children in _children(np.full(len(values), root), values, count):
                     yield pa.RecordBatch.from_arrays([pa.array(children.view(np.int64)), batch.column("id")], ["node", "id"])
     return first
 
 
+def _pivot_groups(sketches: np.ndarray, groups: np.ndarray, clear: float) -> np.ndarray:
+    """The group of each pivot of a node after those that are clearly alike have joined theirs."""
+    linked = (_alike(sketches[:, None], sketches[None]) >= clear) | (groups[:, None] == groups)
+    for _ in range(PIVOTS.bit_length()):
+        linked = linked @ linked
+    return np.where(linked, groups, np.iinfo(np.int64).max).min(axis=1)
+
+
 def _branch(similarity: float, count: int):
     """Arrow function from rows with their node's pivots to one table of three kinds of rows.
 
     Rows of small nodes, which have no pivots, stay as they are. In a large
-    node a row is linked with the pivot most like it, and pivots with each
-    other. A row that reaches the similarity with a pivot leaves the node; the
-    others go to the child nodes.
+    node a row is linked with the pivot most like it and with those outside
+    its group, joins the group of a pivot that is clearly like it, and goes to
+    the child nodes. There it can still meet documents of other groups, such as
+    an original that its copies resemble more than each other. `central` is
+    how much a row is like the pivots.
     """
-    near = similarity - (similarity * (1 - similarity) / VALUES) ** 0.5
+    near, clear = similarity - _error(similarity), similarity + 2 * _error(similarity)
 
     def branch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             is_small = batch.column("pivots").is_null()
             small, large = batch.filter(is_small), batch.filter(pc.invert(is_small))
-            yield _rows("small", small.column("node"), small.column("id"), small.column("signature"))
+            yield _rows("small", *[small.column(c) for c in ("node", "id", "signature", "group", "central")])
             if not len(large):
                 continue
-            ids, values = large.column("id").to_numpy(zero_copy_only=False), _matrix(large.column("signature"))
-            pivots = large.column("pivots")
+            column = lambda rows, name: rows.field(name).to_numpy(zero_copy_only=False)
+            ids, groups, nodes = (large.column(c).to_numpy(zero_copy_only=False) for c in ("id", "group", "node"))
+            (values, sketches), pivots = _matrix(large.column("signature")), large.column("pivots")
             sizes, pivots = pc.list_value_length(pivots).to_numpy(), pivots.flatten()
-            of, pivot = np.repeat(np.arange(len(ids)), sizes), pivots.field("id").to_numpy(zero_copy_only=False)
-            agree = (values[of] == _matrix(pivots.field("signature"))).mean(axis=1)
-            itself = ids[of] == pivot
-            agree[itself] = -1
-            begins = np.cumsum(sizes) - sizes
+            of, pivot, pivot_group = np.repeat(np.arange(len(ids)), sizes), column(pivots, "id"), column(pivots, "group")
+            _, pivot_sketches = _matrix(pivots.field("signature"))
+            agree, itself, begins = _alike(sketches[of], pivot_sketches), ids[of] == pivot, np.cumsum(sizes) - sizes
+            # All rows of a node have the same pivots, so their groups are joined once.
+            _, first, same = np.unique(nodes, return_index=True, return_inverse=True)
+            joined = [_pivot_groups(pivot_sketches[a:a + n], pivot_group[a:a + n], clear) for a, n in zip(begins[first], sizes[first])]
+            joined = np.concatenate([joined[i] for i in same])
+            member = (agree >= clear) | (groups[of] == pivot_group)
+            group = np.minimum.reduceat(np.where(member, joined, np.iinfo(np.int64).max), begins)
+            group = np.where(np.logical_or.reduceat(member, begins), group, groups)
+            agree[itself] = 0
             most, is_pivot = np.maximum.reduceat(agree, begins), np.logical_or.reduceat(itself, begins)
-            link = (agree >= near) & ((agree == most[of]) | is_pivot[of])
-            yield _rows("link", pa.nulls(link.sum(), pa.int64()), pa.array(ids[of][link]), None, pivot[link], agree[link])
-            stay = most < similarity
-            rest = large.filter(pa.array(stay))
-            for children in _children(rest.column("node").to_numpy(zero_copy_only=False).view(np.uint64), values[stay], count, LATER_STEP):
-                yield _rows("child", pa.array(children.view(np.int64)), rest.column("id"), rest.column("signature"))
+            link = ~itself & (agree >= near) & ((agree == most[of]) | is_pivot[of] | (joined != group[of]))
+            yield _rows("link", pa.nulls(link.sum(), pa.int64()), pa.array(ids[of][link]), other=pivot[link], agree=agree[link])
+            central = np.add.reduceat(agree, begins) / np.maximum(sizes - is_pivot, 1)
+            for children in _children(nodes.view(np.uint64), values, count, LATER_STEP):
+                yield _rows("child", pa.array(children.view(np.int64)), large.column("id"), large.column("signature"), group, central)
     return branch
 
 
-def _rows(kind: str, node: pa.Array, ids: pa.Array, signature=None, other=None, agree=None) -> pa.RecordBatch:
+def _rows(kind: str, node: pa.Array, ids: pa.Array, signature=None, group=None, central=None, other=None, agree=None) -> pa.RecordBatch:
     n = len(ids)
+    column = lambda values, kind: pa.nulls(n, kind) if values is None else values if isinstance(values, pa.Array) else pa.array(values)
     return pa.RecordBatch.from_arrays([
-        pa.array([kind] * n, pa.string()), node, ids, pa.nulls(n, pa.binary()) if signature is None else signature,
-        pa.nulls(n, pa.int64()) if other is None else pa.array(other), pa.nulls(n, pa.float64()) if agree is None else pa.array(agree)],
-        ["kind", "node", "id", "signature", "other", "agree"])
+        pa.array([kind] * n, pa.string()), node, ids, column(signature, pa.binary()), column(group, pa.int64()),
+        column(central, pa.float64()), column(other, pa.int64()), column(agree, pa.float64())],
+        ["kind", "node", "id", "signature", "group", "central", "other", "agree"])
 
 
 def _compare(similarity: float):
     """Arrow function from the members of small nodes to the pairs (a, b, agree) that may reach the similarity.
 
-    Minwise values have to agree often enough, with four standard errors to spare.
+    Sketches have to be alike enough, with four standard errors to spare.
+    Documents that are in one group already need no pair.
     """
-    least = similarity - 4 * (similarity * (1 - similarity) / VALUES) ** 0.5
+    least = similarity - 4 * _error(similarity)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.list_value_length(batch.column("members")).to_numpy(zero_copy_only=False)
             members = batch.column("members").flatten()
-            ids, values = members.field("id").to_numpy(zero_copy_only=False), _matrix(members.field("signature"))
+            ids, groups = (members.field(c).to_numpy(zero_copy_only=False) for c in ("id", "group"))
+            _, sketches = _matrix(members.field("signature"))
             begins = np.cumsum(sizes) - sizes
             for size in np.unique(sizes):
                 one, two = np.triu_indices(size, 1)
                 same_size = begins[sizes == size]
-                for i in range(0, len(same_size), step := max(1, (1 << 17) // len(one))):
+                for i in range(0, len(same_size), step := max(1, (1 << 15) // len(one))):
                     at = same_size[i:i + step, None]
                     a, b = (at + one).ravel(), (at + two).ravel()
-                    agree = (values[a] == values[b]).mean(axis=1)
+                    apart = groups[a] != groups[b]
+                    a, b = a[apart], b[apart]
+                    agree = _alike(sketches[a], sketches[b])
                     a, b, agree = a[agree >= least], b[agree >= least], agree[agree >= least]
                     yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(agree)], ["a", "b", "agree"])
     return compare
 
 
 def likely_pairs(sets: DataFrame, similarity: float, trees: int = TREES) -> DataFrame:
-    """Pairs (a, b, agree), a < b, of `sets` (id, signature) that meet in a tree and whose minwise values mostly agree."""
+    """Pairs (a, b, agree), a < b, of `sets` (id, signature) that meet in a tree and whose sketches are alike."""
     # So many children that a pair at the similarity can expect to meet in one.
     first_count, count = (math.ceil(similarity ** -step) for step in (STEP, LATER_STEP))
     nodes = stored(sets.mapInArrow(_first_nodes(trees, first_count), "node long, id long"), "tree-nodes")
     shared = stored(nodes.groupBy("node").count().filter("count > 1").select("node"), "shared-nodes")
-    rows = stored(nodes.join(shared, "node").join(sets, "id").select("node", "id", "signature"), "node-members")
+    rows = stored(nodes.join(shared, "node").join(sets, "id").select(
+        "node", "id", "signature", F.col("id").alias("group"), F.lit(0.0).alias("central")), "node-members")
     small, links = [], []
     for level in count_from(1):
+        # The first pivots are random, later ones are central, as an original is among its copies.
         h = F.xxhash64("id", "node")
         pivots = (rows.groupBy("node", F.pmod(h, F.lit(PIVOTS)).alias("part"))
-                  .agg(F.count("*").alias("n"), F.min(F.struct(h.alias("h"), "id", "signature")).alias("pivot"))
-                  .groupBy("node").agg(F.sum("n").alias("n"), F.collect_list(F.struct("pivot.id", "pivot.signature")).alias("pivots"))
-                  .filter(F.col("n") > LEAF).select("node", "pivots"))
+                  .agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
+                       F.max(F.struct("central", h.alias("h"), "id", "signature", "group")).alias("pivot"))
+                  .groupBy("node").agg(F.sum("n").alias("n"), (F.min("low") == F.max("high")).alias("one_group"),
+                                       F.collect_list(F.struct("pivot.id", "pivot.signature", "pivot.group")).alias("pivots"))
+                  .filter(F.col("n") > LEAF).select("node", "one_group", "pivots"))
         pivots = stored(pivots, "pivots")
-        if pivots.isEmpty():
-            small.append(rows)
+        if pivots.filter("not one_group").isEmpty():
+            small.append(rows.join(pivots.select("node"), "node", "left_anti"))
             break
-        found = stored(rows.join(pivots, "node", "left").mapInArrow(
+        found = stored(rows.join(pivots, "node", "left").filter("one_group is null or not one_group").drop("one_group").mapInArrow(
             _branch(similarity, count if level < LEVELS else 1),
-            "kind string, node long, id long, signature binary, other long, agree double"), "branched-nodes")
+            "kind string, node long, id long, signature binary, group long, central double, other long, agree double"), "branched-nodes")
         of_kind = lambda kind: found.filter(F.col("kind") == kind)
-        small.append(of_kind("small").select("node", "id", "signature"))
+        small.append(of_kind("small").select(*rows.columns))
         links.append(of_kind("link").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), "agree"))
-        rows = of_kind("child").select("node", "id", "signature")
-    met = (reduce(DataFrame.unionByName, small).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("id", "signature"))).alias("members"))
+        rows = of_kind("child").select(*rows.columns)
+    met = (reduce(DataFrame.unionByName, small).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("id", "signature", "group"))).alias("members"))
            .filter("size(members) > 1").select("members").mapInArrow(_compare(similarity), "a long, b long, agree double"))
     return reduce(DataFrame.unionByName, links, met).groupBy("a", "b").agg(F.max("agree").alias("agree"))
 
@@ -230,7 +275,7 @@ def connect(docs: DataFrame, likely: DataFrame, similarity: float, words: int) -
     group that this has made can't change the groups; all other pairs are
     compared then, and their links connect whole groups.
     """
-    clear = F.least("agree", F.lit(similarity + (similarity * (1 - similarity) / VALUES) ** 0.5))
+    clear = F.least("agree", F.lit(similarity + _error(similarity)))
     first = stored(likely.groupBy("b").agg(F.max_by("a", F.struct(clear.alias("clear"), -F.col("a"))).alias("a")), "first-pairs")
     groups = _roots(confirmed(docs, first, similarity, words).select(F.col("b").alias("id"), F.col("a").alias("root")))
     of = lambda x: groups.select(F.col("id").alias(x), F.col("root").alias(f"r{x}"))
