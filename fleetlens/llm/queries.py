@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.llm import (
-    decontamination, exact_dedup, language_id, license_scan, lm_scoring, near_dedup, packing, resharding,
-    token_files, url_filter,
+    decontamination, exact_dedup, language_id, license_scan, lm_scoring, near_dedup, packing, piece_encoding,
+    resharding, token_files, url_filter,
 )
 from fleetlens.llm.token_ids import load_definition
 from fleetlens.session import new_shared_path, read_table
@@ -90,3 +90,12 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0
     found = lm_scoring.score_texts(docs, docs.filter(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
+
+
+def piece_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    model = piece_encoding.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    found = piece_encoding.encode_texts(read_table(spark, tables_dir, "documents"), model, decoded=True)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
