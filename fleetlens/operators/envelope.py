@@ -24,6 +24,8 @@ text that itself holds an object is read like that object.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,10 +72,10 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL,
                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def envelope_schema(body: T.StructType) -> T.StructType:
-    """Schema of a payload put into a list, where text after an object shows as an error."""
-    return T.StructType([T.StructField("all", T.ArrayType(T.StructType([T.StructField("body", body)]))),
-                         T.StructField(CORRUPT_COL, S)])
+def envelope_schema(body: T.StructType, key: str) -> T.StructType:
+    """Schema of a payload in a list of its own, followed by a list with an end mark (see ``_envelope``)."""
+    element = T.StructType([T.StructField("body", body), T.StructField(key, S)])
+    return T.StructType([T.StructField(key, T.ArrayType(T.ArrayType(element))), T.StructField(CORRUPT_COL, S)])
 
 
 def _objects(texts: Column, element: T.StructType) -> Column:
@@ -90,13 +92,24 @@ def _objects(texts: Column, element: T.StructType) -> Column:
 
 
 def _envelope(payload: Column, body: T.StructType) -> Column:
-    """One-element array of ``(body, is_object)`` for a payload."""
-    listed = F.concat(F.lit('{"all":['), payload, F.lit("]}"))
+    """One-element array of ``(body, is_object)`` for a payload.
+
+    The parser reads the first JSON value and ignores what follows. So the
+    payload is put into ``{key: [[payload], [{key: "end"}]]}``. Text after its
+    object, or text that closes these lists and opens others, then changes
+    their sizes or hides the end mark. The key is random, so that no sender
+    can imitate it.
+    """
+    key = f"_{uuid.uuid4().hex}"
+    listed = F.concat(F.lit(f'{{"{key}":[['), payload, F.lit(f'],[{{"{key}":"end"}}]]}}'))
 
     def look(parsed: Column) -> Column:
         flagged = parsed.getField(CORRUPT_COL).isNotNull()
-        first = F.get(parsed.getField("all"), F.lit(0))
-        is_object = ((F.size(parsed.getField("all")) == 1) & first.isNotNull() & payload.endswith("}")
+        lists = parsed.getField(key)
+        alone, end = F.get(lists, F.lit(0)), F.get(lists, F.lit(1))
+        first = F.get(alone, F.lit(0))
+        is_object = ((F.size(lists) == 2) & (F.size(alone) == 1) & first.isNotNull() & payload.endswith("}")
+                     & (F.get(end, F.lit(0)).getField(key) == "end")
                      & (~flagged | F.json_object_keys(listed).isNotNull()))
         found = first.getField("body")
         if "data" in body.fieldNames():
@@ -110,7 +123,7 @@ def _envelope(payload: Column, body: T.StructType) -> Column:
                            found.withField("data", _objects(texts, element))).otherwise(found)
         return F.struct(found.alias("body"), F.coalesce(is_object, F.lit(False)).alias("is_object"))
 
-    return F.transform(F.array(F.from_json(listed, envelope_schema(body), _JSON_OPTIONS)), look)
+    return F.transform(F.array(F.from_json(listed, envelope_schema(body, key), _JSON_OPTIONS)), look)
 
 
 def classify_lines(lines: DataFrame, body: T.StructType = DEVICE_BODY,

@@ -13,6 +13,7 @@ def spark():
     session = (SparkSession.builder.master("local[*]")
                .appName("fleetlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")

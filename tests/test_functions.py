@@ -67,8 +67,9 @@ def test_row_to_map(spark):
 def test_read_delimited_and_sql(spark, tmp_path):
     from fleetlens.operators.relational import run_sql
     from fleetlens.sources.text import read_delimited
-    p = tmp_path / "people.txt"
-    p.write_text("Michael, 29\nAndy, 30\nJustin, 19,extra\n")   # made-up names for the test
-    people = read_delimited(spark, str(p), ["name", "age"], ",", {"age": "long"})
-    got = run_sql(spark, "SELECT name FROM people WHERE age BETWEEN 13 AND 19", people=people)
-    assert [r.name for r in got.collect()] == ["Justin"]
+    p = tmp_path / "boats.txt"
+    p.write_text("Petrel, 8\nHeron, x\nTern, 15 ,spare\nGannet\n")   # made-up boats for the test
+    boats = read_delimited(spark, str(p), ["name", "length"], ",", {"length": "long"})
+    assert [tuple(r) for r in boats.collect()] == [("Petrel", 8), ("Heron", None), ("Tern", 15), ("Gannet", None)]
+    got = run_sql(spark, "SELECT name FROM boats WHERE length BETWEEN 10 AND 20", boats=boats)
+    assert [r.name for r in got.collect()] == ["Tern"]

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from fleetlens.operators.graph import Graph
 from fleetlens.operators.graph_algorithms import connected_components, shortest_distances
 
-AGES = {1: 28, 2: 27, 3: 65, 4: 42, 5: 55, 6: 50}
-WEIGHTED = [(2, 1, 7), (2, 4, 2), (3, 2, 4), (3, 6, 3), (4, 1, 1), (5, 2, 2), (5, 3, 8), (5, 6, 3)]
+# Made-up depots by age in years, and made-up routes between them with their tolls.
+AGES = {11: 7, 12: 31, 13: 19, 14: 31, 15: 4}
+WEIGHTED = [(11, 12, 6), (11, 13, 1), (12, 14, 2), (13, 12, 3), (13, 14, 9), (14, 13, 1), (14, 14, 5), (13, 12, 4)]
 
 
 @pytest.fixture(scope="module")
@@ -25,60 +26,59 @@ def as_dict(df, key="id", value=None):
 
 
 def test_degrees(followers):
-    d = followers.degrees()
-    assert as_dict(d, value="out_degree") == {1: 0, 2: 2, 3: 2, 4: 1, 5: 3, 6: 0}
-    assert as_dict(d, value="in_degree") == {1: 2, 2: 2, 3: 1, 4: 1, 5: 0, 6: 2}
+    rows = {r.id: (r.in_degree, r.out_degree) for r in followers.degrees().collect()}
+    want = {i: (sum(d == i for _, d, _ in WEIGHTED), sum(s == i for s, _, _ in WEIGHTED)) for i in AGES}
+    assert rows == {i: n for i, n in want.items() if n != (0, 0)}
 
 
 def test_max_degrees_ties_to_smallest_id(followers):
     got = {r.direction: (r.id, r.degree) for r in followers.max_degrees().collect()}
-    assert got == {"in": (1, 2), "out": (5, 3), "total": (2, 4)}
+    assert got == {"in": (12, 3), "out": (13, 3), "total": (13, 5)}
 
 
 def test_subgraph_keeps_edges_between_kept_vertices(followers):
-    sub = followers.subgraph(F.col("age") >= 30)
-    assert sorted(r.id for r in sub.vertices.collect()) == [3, 4, 5, 6]
-    assert sorted((r.src, r.dst) for r in sub.edges.collect()) == [(3, 6), (5, 3), (5, 6)]
+    sub = followers.subgraph(F.col("age") >= 19)
+    assert sorted(r.id for r in sub.vertices.collect()) == [12, 13, 14]
+    assert sorted((r.src, r.dst) for r in sub.edges.collect()) == sorted((s, d) for s, d, _ in WEIGHTED if s != 11)
 
 
 def test_messages(followers):
-    avg = followers.aggregate_messages(F.col("src_age"), F.avg,
-                                       where=F.col("src_age") > F.col("dst_age"))
-    assert as_dict(avg) == {1: 42.0, 2: 60.0, 6: 60.0}
-    oldest = followers.aggregate_messages(F.struct(F.col("src_age").alias("a"),
-                                                   (-F.col("src")).alias("n")), F.max)
-    assert {k: -v["n"] for k, v in as_dict(oldest).items()} == {1: 4, 2: 3, 3: 5, 4: 2, 6: 3}
+    avg = followers.aggregate_messages(F.col("src_age"), F.avg, where=F.col("src_age") > F.col("dst_age"))
+    assert as_dict(avg) == {13: 31.0}
+    oldest = followers.aggregate_messages(F.struct(F.col("src_age").alias("a"), (-F.col("src")).alias("n")), F.max)
+    assert {k: -v["n"] for k, v in as_dict(oldest).items()} == {12: 13, 13: 14, 14: 12}
 
 
 @pytest.mark.parametrize("source,want", [
-    (5, {1: 5.0, 2: 2.0, 3: 8.0, 4: 4.0, 5: 0.0, 6: 3.0}),
-    (4, {1: 1.0, 4: 0.0, 2: float("inf"), 3: float("inf"), 5: float("inf"), 6: float("inf")}),
+    (11, {11: 0.0, 12: 4.0, 13: 1.0, 14: 6.0, 15: float("inf")}),
+    (15, {11: float("inf"), 12: float("inf"), 13: float("inf"), 14: float("inf"), 15: 0.0}),
 ])
 def test_shortest_distances_fixture(followers, source, want):
     assert as_dict(shortest_distances(followers, source)) == want
 
 
-def role_graph(spark, extra_vertices=(), extra_edges=()):
-    v = [(2, "b", "student"), (3, "c", "prof"), (5, "e", "prof"), (7, "g", "postdoc")] + list(extra_vertices)
-    e = [(3, 7, "collab"), (5, 3, "advisor"), (2, 5, "colleague"), (5, 7, "pi")] + list(extra_edges)
+def depot_graph(spark, extra_vertices=(), extra_edges=()):
+    """A few made-up depots and the goods sent between them."""
+    v = [(20, "north", "hub"), (21, "east", "yard"), (22, "south", "yard"), (23, "west", "kiosk")] + list(extra_vertices)
+    e = [(21, 20, "coal"), (22, 21, "salt"), (22, 23, "wool"), (20, 23, "rope")] + list(extra_edges)
     return Graph.from_tables(spark.createDataFrame(v, "id long, name string, role string"),
                              spark.createDataFrame(e, "src long, dst long, relation string"))
 
 
 def test_placeholders_and_components(spark):
-    g = role_graph(spark, [(4, "d", "student")], [(4, 0, "x"), (5, 0, "x")])
+    g = depot_graph(spark, [(30, "isle", "kiosk")], [(30, 9, "x"), (21, 9, "x")])
     listed = {r.id: r.listed for r in g.vertices.collect()}
-    assert listed == {0: False, 2: True, 3: True, 4: True, 5: True, 7: True}
+    assert listed == {9: False, 20: True, 21: True, 22: True, 23: True, 30: True}
     labels = as_dict(connected_components(g))
-    assert set(labels.values()) == {0}
+    assert set(labels.values()) == {9}
     kept = g.subgraph(F.col("listed"))
-    assert sorted(r.id for r in kept.vertices.collect()) == [2, 3, 4, 5, 7]
+    assert sorted(r.id for r in kept.vertices.collect()) == [20, 21, 22, 23, 30]
 
 
 def test_neighbor_ids(spark):
-    g = role_graph(spark, extra_edges=[(5, 8, "x")])
+    g = depot_graph(spark, extra_edges=[(22, 40, "x")])
     assert {k: list(v) for k, v in as_dict(g.neighbor_ids()).items()} == {
-        2: [5], 3: [5, 7], 5: [2, 3, 7, 8], 7: [3, 5], 8: [5]}
+        20: [21, 23], 21: [20, 22], 22: [21, 23, 40], 23: [20, 22], 40: [22]}
 
 
 def test_reverse_twice_is_identity(followers):
@@ -143,20 +143,18 @@ def test_shortest_distances_match_dijkstra(spark):
 
 
 def test_join_mask_and_outer_join(spark):
-    g = role_graph(spark, extra_edges=[(5, 8, "x")])
-    table = spark.createDataFrame([(1, "A"), (3, "C"), (4, "D"), (7, "G")], "id long, label string")
+    g = depot_graph(spark, extra_edges=[(22, 40, "x")])
+    table = spark.createDataFrame([(1, "A"), (21, "C"), (30, "D"), (23, "G")], "id long, label string")
     joined = g.join_vertices(table, name=F.concat(F.col("name"), F.lit("/"), F.col("label")))
     names = {r.id: r.name for r in joined.vertices.collect()}
-    assert names == {2: "b", 3: "c/C", 5: "e", 7: "g/G", 8: None}
+    assert names == {20: "north", 21: "east/C", 22: "south", 23: "west/G", 40: None}
     outer = g.outer_join_vertices(table, lambda df: [F.coalesce("label", F.lit("none")).alias("label")])
-    assert {r.id: r.label for r in outer.vertices.collect()} == {2: "none", 3: "C", 5: "none", 7: "G", 8: "none"}
-    other = role_graph(spark)
-    masked = g.mask(other)
-    assert sorted(r.id for r in masked.vertices.collect()) == [2, 3, 5, 7]
-    assert sorted((r.src, r.dst) for r in masked.edges.collect()) == [(2, 5), (3, 7), (5, 3), (5, 7)]
+    assert {r.id: r.label for r in outer.vertices.collect()} == {20: "none", 21: "C", 22: "none", 23: "G", 40: "none"}
+    masked = g.mask(depot_graph(spark))
+    assert sorted(r.id for r in masked.vertices.collect()) == [20, 21, 22, 23]
+    assert sorted((r.src, r.dst) for r in masked.edges.collect()) == [(20, 23), (21, 20), (22, 21), (22, 23)]
 
 
 def test_map_triplets(spark):
-    g = role_graph(spark)
-    t = g.map_triplets(relation=F.concat(F.col("src_name"), F.lit(">"), F.col("dst_name")))
-    assert sorted(r.relation for r in t.edges.collect()) == ["b>e", "c>g", "e>c", "e>g"]
+    t = depot_graph(spark).map_triplets(relation=F.concat(F.col("src_name"), F.lit(">"), F.col("dst_name")))
+    assert sorted(r.relation for r in t.edges.collect()) == ["east>north", "north>west", "south>east", "south>west"]

@@ -61,17 +61,16 @@ def test_cogroup_report_example(spark):
     assert got == {"k": "k ---  -A- a -A- k -B- 1", "z": "z ---  -B- 2"}
 
 
-def test_trailing_sum_fixture_and_bucket_edges(spark):
-    times = [11, 12, 13, 15, 18, 19, 20]
-    counts = [1, 2, 1, 1, 1, 1, 1]
-    rows = [("012229", 1234567800 + t, c) for t, c in zip(times, counts)]
-    rows += [("012230", 1234567891, 1), ("012230", 1234567892, 1), ("x", 5, None)]
+def test_trailing_sum_is_the_same_for_any_bucket(spark):
+    # Made-up events; every bucket length puts the borders elsewhere.
+    rows = [("tablet", 40, 5), ("tablet", 41, None), ("tablet", 42, 7), ("tablet", 42, 1), ("tablet", 47, 2),
+            ("kiosk", 41, 9), ("kiosk", 44, 3), ("quiet", 6, None)]
     df = spark.createDataFrame(rows, "udid string, time long, count int")
     for bucket in (3, 4, 7, 3600):
         got = {(r.udid, r.time): r.trailing_sum for r in
                trailing_sum(df, "udid", "time", "count", 3, bucket).collect()}
-        assert [got[("012229", 1234567800 + t)] for t in times] == [1, 3, 4, 2, 1, 2, 3]
-        assert got[("012230", 1234567892)] == 2 and got[("x", 5)] is None
+        assert got == {("tablet", 40): 5, ("tablet", 41): 5, ("tablet", 42): 13, ("tablet", 47): 2,
+                       ("kiosk", 41): 9, ("kiosk", 44): 3, ("quiet", 6): None}
 
 
 def test_trailing_sum_matches_brute_force(spark):
@@ -88,14 +87,14 @@ def test_trailing_sum_matches_brute_force(spark):
     assert got == Counter(want)
 
 
-def test_moving_stats_fixture(spark):
-    rows = [("s1", "2017-01-01", 50), ("s1", "2017-01-02", 45), ("s1", "2017-01-03", 55),
-            ("s2", "2017-01-01", 25), ("s2", "2017-01-02", 29), ("s2", "2017-01-03", 27)]
+def test_moving_stats_shrink_at_both_ends(spark):
+    # Made-up site figures.
+    rows = [("shop", "2026-05-02", 10), ("shop", "2026-05-04", 30), ("shop", "2026-05-05", 80), ("blog", "2026-05-04", 6)]
     df = spark.createDataFrame(rows, "site string, day string, user_cnt int")
     got = {(r.site, r.day): (r.moving_avg, r.moving_count)
            for r in moving_stats(df, ["site"], ["day"], "user_cnt").collect()}
-    assert [got[("s1", d)] for d in ("2017-01-01", "2017-01-02", "2017-01-03")] == [(47.5, 2), (50.0, 3), (50.0, 2)]
-    assert [got[("s2", d)] for d in ("2017-01-01", "2017-01-02", "2017-01-03")] == [(27.0, 2), (27.0, 3), (28.0, 2)]
+    assert got == {("shop", "2026-05-02"): (20.0, 2), ("shop", "2026-05-04"): (40.0, 3),
+                   ("shop", "2026-05-05"): (55.0, 2), ("blog", "2026-05-04"): (6.0, 1)}
 
 
 def test_lookup_join_falls_back_past_bound(spark):

@@ -10,6 +10,7 @@ from fleetlens.operators import telemetry as tel
 from fleetlens.plans import names, telemetry
 from fleetlens.sources.edge_list import read_edge_list, write_edge_list
 from fleetlens.sources.xml import pool_table, write_pool_file
+from tests.conftest import rows_of
 
 
 def write_log_folder(rows, root):
@@ -36,11 +37,12 @@ def test_lifecycle_job_reads_gzip_and_writes_one_tsv(spark, data_dir, scratch):
     telemetry.run_app_lifecycle(spark, logs, out)
     parts = [p for p in os.listdir(out) if p.startswith("part-")]
     assert len(parts) == 1
-    got = spark.read.option("sep", "\t").schema(
+    # Values may end in a CR, so only an LF ends a line.
+    got = spark.read.option("sep", "\t").option("lineSep", "\n").option("emptyValue", "").schema(
         ",".join(f"{c} string" for c in tel.IDENTITY) + ", install_time long, update_time long, uninstall_time long"
     ).csv(out)
     kept = spark.createDataFrame(rows, lines.schema)
-    assert got.count() == tel.app_lifecycle(kept).count()
+    assert rows_of(got) == rows_of(tel.app_lifecycle(kept))
     with pytest.raises(Exception):
         telemetry.run_app_lifecycle(spark, logs, out)
 

@@ -125,6 +125,10 @@ def test_rejection_reasons(spark):
     lambda v: v + " junk",
     lambda v: v + v.split("\t")[2],
     lambda v: v + "," + v.split("\t")[2],
+    lambda v: v + '],"x":[{}',
+    lambda v: v + ']],"all":[[{"body":{"udid":"b"}}',
+    lambda v: v + "],[{}",
+    lambda v: v + "]]} {}",
     lambda v: v.replace('"', "'"),
     lambda v: v.replace('"ver_code": "1"', '"ver_code": NaN'),
 ])
