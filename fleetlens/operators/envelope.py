@@ -150,8 +150,38 @@ def classify_lines(lines: DataFrame, body: T.StructType = DEVICE_BODY,
                          reason.alias("reason"))
 
 
-def parse_envelopes(lines: DataFrame, body: T.StructType = APPS_BODY,
-                    value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Valid lines as ``(*keep, source, body)``; rejected lines are dropped."""
-    return (classify_lines(lines, body, value_col, keep)
-            .where(F.col("reason").isNull()).drop("reason"))
+class RejectedLine(ValueError):
+    """A line that strict parsing does not accept."""
+
+
+def require_valid_lines(lines: DataFrame, value_col: str = "value", file_col: str = "file_name",
+                        line_col: str = "line_no") -> None:
+    """Raise ``RejectedLine`` if any line is not a valid envelope, naming the first one.
+
+    First is the smallest line number of the first file by name. One pass
+    over the lines, of which only that one reaches the driver.
+    """
+    bad = classify_lines(lines, DEVICE_BODY, value_col, (file_col, line_col)).where(F.col("reason").isNotNull())
+    first = bad.agg(F.min(F.struct(F.col(file_col).alias("file"), F.col(line_col).alias("line"), "reason"))
+                    .alias("first")).first()["first"]
+    if first:
+        raise RejectedLine(f"{first.file}, line {first.line}: no valid envelope ({first.reason})")
+
+
+def parse_envelopes(lines: DataFrame, body: T.StructType = APPS_BODY, value_col: str = "value",
+                    keep: tuple[str, ...] = (), on_error: str = "drop") -> DataFrame:
+    """Valid lines as ``(*keep, source, body)``.
+
+    Rejected lines are dropped. With ``on_error='fail'`` the job that reads
+    the result fails at one, naming its ``keep`` columns (such as file and
+    line) and the reason; ``require_valid_lines`` checks beforehand.
+    """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    classified = classify_lines(lines, body, value_col, keep)
+    valid = F.col("reason").isNull()
+    if on_error == "fail":
+        where = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in keep]
+        message = F.concat(F.lit("no valid envelope: "), F.concat_ws(", ", *where, "reason"))
+        valid = F.when(valid, True).otherwise(F.raise_error(message).cast("boolean"))
+    return classified.where(valid).drop("reason")

@@ -15,6 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def shuffled_anew(df: DataFrame) -> DataFrame:
+    """The same rows, of which Spark no longer knows how they are partitioned.
+
+    A join shuffles such a side itself, and only joins with two shuffled sides
+    can split the rows of a hot key, such as the edges of a vertex that a
+    large share of them names. A one-row generator does it without a copy.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 class Graph:
     """An immutable (vertices, edges) pair."""
 
@@ -47,14 +57,23 @@ class Graph:
 
     # structure ----------------------------------------------------------
 
-    def triplets(self, attrs: list[str] | None = None) -> DataFrame:
-        """Each edge with the attributes of both ends as ``src_<a>`` and ``dst_<a>``."""
+    def _ends(self, name: str, attrs: list[str] | tuple[str, ...] = ()) -> DataFrame:
+        """The vertices as one end of an edge: ``name`` and ``<name>_<attribute>`` columns."""
+        return shuffled_anew(self.vertices.select(
+            F.col("id").alias(name), *[F.col(a).alias(f"{name}_{a}") for a in attrs]))
+
+    def triplets(self, attrs: list[str] | None = None, last: str = "dst") -> DataFrame:
+        """Each edge with the attributes of both ends as ``src_<a>`` and ``dst_<a>``.
+
+        ``last`` is the end joined last. Rows grouped by an end afterwards
+        should have the other end there, so that the grouping shuffles sums
+        and not edges.
+        """
         attrs = attrs if attrs is not None else [c for c in self.vertices.columns if c != "id"]
-        sv = self.vertices.select(F.col("id").alias("src"),
-                                  *[F.col(a).alias(f"src_{a}") for a in attrs])
-        dv = self.vertices.select(F.col("id").alias("dst"),
-                                  *[F.col(a).alias(f"dst_{a}") for a in attrs])
-        return self.edges.join(sv, "src", "left").join(dv, "dst", "left")
+        edges = self.edges
+        for end in ("src", "dst") if last == "dst" else ("dst", "src"):
+            edges = edges.join(self._ends(end, attrs), end, "left")
+        return edges
 
     def counts(self) -> DataFrame:
         """One row: numbers of vertices and edges, in one aggregate."""
@@ -112,9 +131,8 @@ class Graph:
         """Matching vertices, and matching edges whose two ends are both kept."""
         v = self.vertices.where(vertex_pred) if vertex_pred is not None else self.vertices
         e = self.edges.where(edge_pred) if edge_pred is not None else self.edges
-        ids = v.select("id")
-        e = (e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+        kept = Graph(v, e)
+        e = e.join(kept._ends("src"), "src", "left_semi").join(kept._ends("dst"), "dst", "left_semi")
         return Graph(v, e.select(*self.edges.columns))
 
     def mask(self, other: Graph) -> Graph:
@@ -178,7 +196,7 @@ class Graph:
         messages of a recipient are merged with ``agg``. Only recipients
         appear. Built-in aggregates are combined map-side before the shuffle.
         """
-        t = self.triplets()
+        t = self.triplets(last="src" if to == "dst" else "dst")
         if where is not None:
             t = t.where(where)
         return (t.select(F.col(to).alias("id"), message.alias("_m"))

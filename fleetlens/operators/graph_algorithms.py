@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.graph import Graph
+from fleetlens.operators.graph import Graph, shuffled_anew
 from fleetlens.session import shared_dir
 
 
@@ -50,6 +50,12 @@ class _RoundState:
         self.cached = []
 
 
+def _by_source(edges: DataFrame) -> DataFrame:
+    """The edges partitioned by ``src`` once, so that no later join on it moves them."""
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _cut(edges.repartition(partitions, "src"))
+
+
 def propagate(graph: Graph, initial: DataFrame, send, merge, improves,
               max_rounds: int = 100_000, checkpoint_every: int = 1) -> DataFrame:
     """Message passing until no vertex changes (a Pregel loop on DataFrames).
@@ -62,7 +68,7 @@ def propagate(graph: Graph, initial: DataFrame, send, merge, improves,
     value (``old`` is null for a vertex not reached yet). Returns ``(id,
     value)`` for every vertex ever reached. Raises after ``max_rounds``.
     """
-    edges = _cut(graph.edges)
+    edges = _by_source(graph.edges)
     best = _cut(initial.select("id", "value"))
     frontier = best
     rounds = 0
@@ -119,7 +125,7 @@ def _symmetric(pairs: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     """Each node links its larger neighbours to the smallest node of its star."""
     m = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return (e.join(m, "a").where(F.col("b") > F.col("a"))
+    return (e.join(shuffled_anew(m), "a").where(F.col("b") > F.col("a"))
             .select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
@@ -127,7 +133,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     """Each node links itself and its smaller neighbours to the smallest of them."""
     low = e.where(F.col("b") < F.col("a"))
     m = low.groupBy("a").agg(F.min("b").alias("m"))
-    linked = low.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    linked = low.join(shuffled_anew(m), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     own = m.select("a", F.col("m").alias("b"))
     return linked.unionByName(own).where(F.col("a") != F.col("b"))
 
@@ -162,3 +168,43 @@ def connected_components(graph: Graph, max_rounds: int = 1000,
     root = e.groupBy("a").agg(F.min("b").alias("m"))
     return (graph.vertices.select("id").join(root, F.col("id") == F.col("a"), "left")
             .select("id", F.least(F.col("id"), F.coalesce("m", F.col("id"))).alias("component")))
+
+
+def influence(graph: Graph, damping: float = 0.85, tolerance: float = 0.001, block: int = 10,
+              max_blocks: int = 100) -> DataFrame:
+    """``(id, score)``: each vertex's base of ``1 - damping`` plus what its in-neighbours pass on.
+
+    A vertex passes ``damping`` times its score on, in equal parts along its
+    out-edges; parallel edges and self-loops count one by one, and a vertex
+    without out-edges passes nothing. The scores grow from the base towards
+    the one solution. Once no vertex gained more in a block of rounds than
+    ``rate`` times its gain in the block before, with a rate below 1, all that
+    is still to come is below ``gain * rate / (1 - rate)``; the loop ends when
+    that is within ``tolerance`` of every score. So the error is bounded for
+    each vertex, not just on average.
+
+    Edges are merged per pair, partitioned by source once and never moved
+    again; a round shuffles one partial sum per task and recipient. A block
+    of rounds is one job.
+    """
+    base = 1.0 - damping
+    degree = graph.edges.groupBy("src").agg(F.count("*").alias("degree"))
+    pairs = graph.edges.groupBy("src", "dst").agg(F.count("*").alias("n")).join(shuffled_anew(degree), "src")
+    pairs = _by_source(pairs.select("src", F.col("dst").alias("id"), (damping * F.col("n") / F.col("degree")).alias("share")))
+    start = graph.vertices.select("id", F.lit(base).alias("score"))
+    scores = _cut(start.withColumn("gain", F.lit(None).cast("double")))
+    for _ in range(max_blocks):
+        now = scores.select("id", "score")
+        for _ in range(block):
+            passed = now.join(pairs, now["id"] == pairs["src"]).select(pairs["id"], (F.col("score") * F.col("share")).alias("score"))
+            now = start.unionByName(passed).groupBy("id").agg(F.sum("score").alias("score"))
+        before = scores.select("id", F.col("score").alias("old"), F.col("gain").alias("old_gain"))
+        scores = _cut(now.join(before, "id").select("id", "score", "old_gain", (F.col("score") - F.col("old")).alias("gain")))
+        # Gains at the limit of floating-point numbers are no gains.
+        gain = F.when(F.col("gain") > 1e-12 * F.col("score"), F.col("gain")).otherwise(0.0)
+        most = scores.agg(F.max(F.when(gain > 0, gain / F.col("old_gain")).otherwise(0.0)).alias("rate"),
+                          F.max(gain / F.col("score")).alias("gain"), F.count("old_gain").alias("known")).first()
+        if not most["gain"] or (most["known"] and most["rate"] < 1
+                                and most["gain"] * most["rate"] / (1 - most["rate"]) <= tolerance):
+            return scores.select("id", "score")
+    raise RuntimeError("influence scores did not converge")

@@ -23,6 +23,48 @@ def split_records(lines: DataFrame, line_col: str, sep: str, min_fields: int,
                     F.col(line_col)))
 
 
+def typed_records(lines: DataFrame, line_col: str, sep: str, schema: str) -> DataFrame:
+    """Delimited lines as the columns of a declared schema, such as ``"account string, time long"``.
+
+    Trailing separators are dropped, fields beyond the schema are ignored and
+    lines with fewer fields are left out. A ``long`` must be 1 to 18 digits,
+    else it is null; all other columns stay text.
+    """
+    fields = [part.split() for part in schema.split(",")]
+    rows = split_records(lines, line_col, sep, len(fields), **{name: i for i, (name, _) in enumerate(fields)})
+    return rows.select(*[F.when(F.col(name).rlike(r"^[0-9]{1,18}\z"), F.col(name).try_cast("long")).alias(name)
+                         if kind == "long" else F.col(name) for name, kind in fields])
+
+
+def latest_before(rows: DataFrame, events: DataFrame, key: str, time: str, value: str,
+                  out_time: str, span: int) -> DataFrame:
+    """Each row with the key's last event not after it: its time and its smallest ``value``.
+
+    Rows and events of a key are cut into spans of time. Within a span one
+    ordered pass carries the last event along. Spans that begin without one
+    take it from the newest earlier span that has any, found among one row per
+    key and span. So no row is paired with more than one event, and a key with
+    very many rows is spread over its spans.
+    """
+    cell = F.floor(F.col(time) / span)
+    events = events.groupBy(key, time).agg(F.min(value).alias(value))
+    both = (rows.withColumn("_event", F.lit(None).cast(f"struct<{out_time}:long,{value}:string>"))
+            .unionByName(events.select(key, time, F.struct(F.col(time).alias(out_time), value).alias("_event")),
+                         allowMissingColumns=True)
+            .withColumn("_span", cell))
+    inside = both.withColumn("_last", F.expr(
+        f"last(_event, true) over (partition by `{key}`, _span order by `{time}`, _event is null "
+        "rows between unbounded preceding and current row)"))
+    newest = both.groupBy(key, "_span").agg(F.max("_event").alias("_event"))
+    earlier = newest.select(F.col(key).alias("_key"), F.col("_span").alias("_in"), F.expr(
+        f"last(_event, true) over (partition by `{key}` order by _span rows between unbounded preceding and 1 preceding)")
+        .alias("_earlier"))
+    last = F.coalesce("_last", "_earlier")
+    return (inside.where(F.col("_event").isNull())
+            .join(earlier, (F.col(key) == F.col("_key")) & (F.col("_span") == F.col("_in")))
+            .select(*rows.columns, last.getField(out_time).alias(out_time), last.getField(value).alias(value)))
+
+
 def key_by_first_field(lines: DataFrame, line_col: str = "line", sep: str = "\t",
                        value_name: str = "line") -> DataFrame:
     """``(key, <value_name>)``: the text before the first separator and the whole line."""

@@ -42,6 +42,7 @@ ARM_ART = "/system/framework/arm/boot.art"
 ARM_OAT = "/system/framework/arm/boot.oat"
 ARM64_ART = "/system/framework/arm64/boot.art"
 ARM64_OAT = "/system/framework/arm64/boot.oat"
+FINGERPRINT = ("arm_art", "arm_oat", "arm64_art", "arm64_oat")
 
 _RAW_APP = ("pkg_name", "app_name", "ver_name", "cert_md5", "ver_code",
             "cert_issure", "md5", "type", "install_time", "update_time")
@@ -197,33 +198,35 @@ def top_by(df: DataFrame, by: str, k: int, tie_break: tuple[str, ...]) -> DataFr
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
-def firmware_fingerprints(lines: DataFrame, swap_arm64: bool = True,
-                          value_col: str = "value") -> DataFrame:
-    """Distinct boot-image fingerprints per device from start-up messages.
+def firmware_reports(lines: DataFrame, swap_arm64: bool = True, value_col: str = "value",
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every boot-image fingerprint in start-up messages, repeats included.
 
     With ``swap_arm64=True`` (the established table layout) arm64_art holds
     the arm64 boot.oat digest and arm64_oat the boot.art digest.
     """
-    env = parse_envelopes(lines, ROM_BODY, value_col)
+    env = parse_envelopes(lines, ROM_BODY, value_col, keep)
     body = F.col("body")
     items = env.where(body.getField("protol_type") == "start_info").select(
-        body.getField("agent_id").alias("agent_id"),
+        *keep, body.getField("agent_id").alias("agent_id"),
         body.getField("udid").alias("udid"),
         F.explode(F.filter(body.getField("data"),
                            lambda e: (e.getField("protol_type") == "rom_file")
                            & e.getField("rom_file").isNotNull())).alias("item"))
     rom = F.col("item").getField("rom_file")
     art64, oat64 = (ARM64_OAT, ARM64_ART) if swap_arm64 else (ARM64_ART, ARM64_OAT)
-    return items.select(
-        "agent_id", "udid",
-        rom.getItem(ARM_ART).alias("arm_art"),
-        rom.getItem(ARM_OAT).alias("arm_oat"),
-        rom.getItem(art64).alias("arm64_art"),
-        rom.getItem(oat64).alias("arm64_oat")).distinct()
+    paths = (ARM_ART, ARM_OAT, art64, oat64)
+    return items.select(*keep, "agent_id", "udid",
+                        *[rom.getItem(path).alias(name) for name, path in zip(FINGERPRINT, paths)])
+
+
+def firmware_fingerprints(lines: DataFrame, swap_arm64: bool = True,
+                          value_col: str = "value") -> DataFrame:
+    """Distinct boot-image fingerprints per device."""
+    return firmware_reports(lines, swap_arm64, value_col).distinct()
 
 
 def firmware_build_counts(fingerprints: DataFrame) -> DataFrame:
     """Distinct devices per four-value fingerprint (nulls equal)."""
-    keys = ("arm_art", "arm_oat", "arm64_art", "arm64_oat")
-    return (fingerprints.select(*keys, "agent_id", "udid").distinct()
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("devices")))
+    return (fingerprints.select(*FINGERPRINT, "agent_id", "udid").distinct()
+            .groupBy(*FINGERPRINT).agg(F.count(F.lit(1)).alias("devices")))

@@ -8,12 +8,13 @@ relation), self-loops and parallel edges kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import text_or_null
-from fleetlens.operators.graph import Graph
+from fleetlens.operators.graph import Graph, shuffled_anew
 from fleetlens.operators.graph_algorithms import connected_components as components
+from fleetlens.operators.graph_algorithms import influence
 from fleetlens.operators.graph_algorithms import shortest_distances as distances
 from fleetlens.session import read_table
 
@@ -140,7 +141,7 @@ def avg_older_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inbound_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per receiving member: sorted ``src--dst`` names and ``src--dstRole`` texts."""
-    t = member_graph(spark, tables_dir).triplets(["name", "role"])
+    t = member_graph(spark, tables_dir).triplets(["name", "role"], last="src")
     src = text_or_null(F.col("src_name"))
     pairs = t.select(F.col("dst").alias("member_id"),
                      F.concat(src, F.lit("--"), text_or_null(F.col("dst_name"))).alias("n"),
@@ -191,6 +192,56 @@ def valid_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_components_graph(spark, tables_dir)[0]
 
 
+def member_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence score of every vertex, high for those whom other influential members link to."""
+    return _named(influence(member_graph(spark, tables_dir)))
+
+
+def filled_member_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vertex's role; an unknown one is the commonest among its contacts, if any has one.
+
+    Each link counts once, in either direction; ties go to the smallest role.
+    """
+    g = member_graph(spark, tables_dir)
+    unknown = g.vertices.where(F.col("role").isNull()).select("id")
+    known = g.vertices.where(F.col("role").isNotNull()).select(F.col("id").alias("other"), "role")
+    contacts = g.edges.select(F.inline(F.array(
+        F.struct(F.col("src").alias("id"), F.col("dst").alias("other")),
+        F.struct(F.col("dst").alias("id"), F.col("src").alias("other")))))
+    counts = (contacts.join(shuffled_anew(unknown), "id", "left_semi").join(shuffled_anew(known), "other")
+              .groupBy("id", "role").agg(F.count("*").alias("n")))
+    common = counts.groupBy("id").agg(F.min(F.struct((-F.col("n")).alias("n"), "role")).getField("role").alias("common"))
+    filled = g.map_vertices(filled=F.lit(False)).join_vertices(common, role=F.col("common"), filled=F.lit(True))
+    return _named(filled.vertices).select("member_id", "role", "filled")
+
+
+def mutual_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between two members that a link in the opposite direction answers."""
+    links = read_table(spark, tables_dir, "member_links").where(F.col("src") != F.col("dst"))
+    g = Graph(links.select(F.col("src").alias("id")), links)
+    return g.mask(g.reverse()).edges
+
+
+def link_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every link as "<name> is the <relation> of <name>"; ends without a record are John Doe."""
+    def name(end: str) -> Column:
+        return F.when(F.col(f"{end}_listed"), text_or_null(F.col(f"{end}_name"))).otherwise("John Doe")
+    g = member_graph(spark, tables_dir)
+    told = Graph(g.vertices.select("id", "name", "listed"), g.edges).map_triplets(sentence=F.concat(
+        name("src"), F.lit(" is the "), F.col("relation"), F.lit(" of "), name("dst")))
+    return told.edges.select("src", "dst", "sentence")
+
+
+def member_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vertex with the balance of the customer of the same number, 0 if there is none."""
+    customers = read_table(spark, tables_dir, "customer").select(
+        F.col("c_custkey").cast("long").alias("key"), F.col("c_acctbal").cast("double").alias("balance"), F.lit(True).alias("found"))
+    matched = F.col("found").isNotNull()
+    rich = member_graph(spark, tables_dir).outer_join_vertices(customers, lambda _: [
+        F.col("name"), matched.alias("matched"), F.when(matched, F.col("balance")).otherwise(0.0).alias("balance")], key="key")
+    return _named(rich.vertices)
+
+
 # Equivalent SQL ----------------------------------------------------------------
 
 _GRAPH = """v AS (
@@ -285,3 +336,23 @@ comp AS (
 )
 SELECT id AS member_id, c AS component FROM comp""").replace("\n\n, und", ",\nund")
 VALID_COMPONENTS_SQL = CONNECTED_COMPONENTS_SQL + "\nWHERE id IN (SELECT member_id FROM members)"
+
+FILLED_MEMBER_ROLES_SQL = _g("""SELECT v.member_id, coalesce(v.role, c.role) AS role, v.role IS NULL AND c.role IS NOT NULL AS filled
+FROM v LEFT JOIN (
+    SELECT id, arg_min(role, (-n, role)) AS role FROM (
+        SELECT x.id, o.role, count(*) AS n
+        FROM (SELECT src AS id, dst AS other FROM e UNION ALL SELECT dst, src FROM e) x
+        JOIN v o ON o.member_id = x.other WHERE o.role IS NOT NULL GROUP BY x.id, o.role)
+    GROUP BY id) c ON v.member_id = c.id""")
+
+MUTUAL_LINKS_SQL = """SELECT * FROM member_links a WHERE src <> dst
+AND EXISTS (SELECT 1 FROM member_links b WHERE b.src = a.dst AND b.dst = a.src)"""
+
+LINK_SENTENCES_SQL = _g("""SELECT e.src, e.dst,
+       CASE WHEN s.listed THEN coalesce(s.name, 'null') ELSE 'John Doe' END || ' is the ' || e.relation || ' of '
+       || CASE WHEN d.listed THEN coalesce(d.name, 'null') ELSE 'John Doe' END AS sentence
+FROM e JOIN v s ON e.src = s.member_id JOIN v d ON e.dst = d.member_id""")
+
+MEMBER_BALANCES_SQL = _g("""SELECT v.member_id, v.name, c_custkey IS NOT NULL AS matched,
+       CASE WHEN c_custkey IS NULL THEN 0 ELSE c_acctbal END::DOUBLE AS balance
+FROM v LEFT JOIN customer ON c_custkey = v.member_id""")

@@ -8,6 +8,7 @@ bytes TAB url``. Keys are compared exactly as written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import relational as rel
 from fleetlens.session import read_table
@@ -43,6 +44,25 @@ def log_cogroup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rel.render_cogroup(log_cogroup(spark, tables_dir), "net_lines", "tels")
 
 
+#: Leading fields of both logs.
+AUTH_FIELDS = "account string, tel string, time long, result string"
+NET_FIELDS = "account string, time long, src_ip string, dst_ip string, port string, bytes long"
+
+
+def net_log_last_login(spark: SparkSession, tables_dir: str, span: int = 3600) -> DataFrame:
+    """Each network line with the account's latest successful login not after it, if any.
+
+    ``span`` is the stretch of seconds within which an account's lines are
+    ordered together; it affects only how the work is spread.
+    """
+    def read(table: str, fields: str) -> DataFrame:
+        records = rel.typed_records(read_table(spark, tables_dir, table), "line", "\t", fields)
+        return records.where(F.col("time").isNotNull())
+    logins = read("auth_log", AUTH_FIELDS).where(F.col("result") == "ok")
+    lines = read("net_log", NET_FIELDS).select("account", "time", "src_ip", "dst_ip", "bytes")
+    return rel.latest_before(lines, logins, "account", "time", "tel", "login_time", span)
+
+
 def net_asset_enrich(spark: SparkSession, tables_dir: str,
                      max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Network records with the host name and owner of their source address."""
@@ -90,3 +110,18 @@ WITH net AS (
     WHERE len(parts) >= 3
 )
 SELECT account, src_ip, hostname, owner FROM net LEFT JOIN asset_ips ON net.src_ip = asset_ips.ip"""
+
+
+NET_LOG_LAST_LOGIN_SQL = r"""
+WITH auth AS (
+    SELECT p[1] AS account, p[3]::BIGINT AS login_time, min(p[2]) AS tel
+    FROM (SELECT string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS p FROM auth_log)
+    WHERE len(p) >= 4 AND regexp_full_match(p[3], '[0-9]{1,18}') AND p[4] = 'ok' GROUP BY ALL
+),
+net AS (
+    SELECT p[1] AS account, p[2]::BIGINT AS time, p[3] AS src_ip, p[4] AS dst_ip,
+           CASE WHEN regexp_full_match(p[6], '[0-9]{1,18}') THEN p[6]::BIGINT END AS bytes
+    FROM (SELECT string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS p FROM net_log)
+    WHERE len(p) >= 6 AND regexp_full_match(p[2], '[0-9]{1,18}')
+)
+SELECT net.*, login_time, tel FROM net ASOF LEFT JOIN auth ON net.account = auth.account AND net.time >= auth.login_time"""

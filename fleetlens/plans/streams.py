@@ -55,6 +55,16 @@ def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wc.latest_complete(spark, out)
 
 
+def arrival_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per 10-second window of the moment each line was received.
+
+    Every batch emits the full result in window order; the last one is returned.
+    """
+    lines = wc.read_line_stream(spark, f"{tables_dir.rstrip('/')}/{FEED_FILES}", arrival_col="arrived_at")
+    counts = wc.windowed_counts(lines, "arrived_at", "10 seconds").orderBy("window_start", "word")
+    return wc.latest_complete(spark, _run(counts, spark, "complete")).orderBy("window_start", "word")
+
+
 def watermarked_word_count(spark: SparkSession, tables_dir: str, delay: str = "1 minute") -> DataFrame:
     """10-second window counts that drop lines later than ``delay`` and free closed windows.
 

@@ -116,6 +116,20 @@ def log_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("file_name", "line_no", "reason"))
 
 
+def log_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file: its lines, repeated rows, missing line numbers and rejected lines.
+
+    Rows equal in file and line number are copies of one line. Counting the
+    copies of each line first keeps a file that was read many times small.
+    ``require_valid_lines`` is the strict counterpart.
+    """
+    checked = classify_lines(log_lines(spark, tables_dir), DEVICE_BODY, keep=("file_name", "line_no"))
+    lines = checked.groupBy("file_name", "line_no").agg(F.count("*").alias("copies"), F.max("reason").alias("reason"))
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), (F.sum("copies") - F.count("*")).alias("repeated"),
+        (F.max("line_no") + 1 - F.count("*")).alias("missing"), F.count("reason").alias("rejected"))
+
+
 def quarantine_lines(lines: DataFrame, quarantine_dir: str) -> dict[str, int]:
     """Write rejected lines (with their text and reason) to ``quarantine_dir``.
 

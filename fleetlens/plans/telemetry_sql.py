@@ -212,3 +212,60 @@ valid AS (
 SELECT day, count(*)::BIGINT AS lines, count(*) FILTER (WHERE delay > 0)::BIGINT AS late_lines,
        coalesce(max(delay) FILTER (WHERE delay > 0), 0)::INTEGER AS max_days_late
 FROM valid GROUP BY day"""
+
+
+_DAY = "regexp_extract(file_name, 'message/([0-9]{8})/', 1)"
+
+DEVICE_FIRMWARE_CHANGES_SQL = "WITH" + _firmware(True).replace(
+    "SELECT json_extract_string(b, '$.agent_id')", f"SELECT {_DAY} AS day, json_extract_string(b, '$.agent_id')").replace(
+    "SELECT DISTINCT agent_id", "SELECT DISTINCT day, agent_id") + """,
+days AS (
+    SELECT *, lag(day) OVER (PARTITION BY agent_id, udid ORDER BY day) AS previous_day
+    FROM (SELECT DISTINCT day, agent_id, udid FROM fingerprints)
+),
+sides AS (
+    SELECT d.previous_day, d.day, f.day = d.day AS later, f.* EXCLUDE (day)
+    FROM days d JOIN fingerprints f ON f.agent_id IS NOT DISTINCT FROM d.agent_id
+        AND f.udid IS NOT DISTINCT FROM d.udid AND f.day IN (d.day, d.previous_day)
+    WHERE d.previous_day IS NOT NULL
+)
+SELECT agent_id, udid, previous_day, day, CASE WHEN bool_and(later) THEN 'gained' ELSE 'lost' END AS change,
+       arm_art, arm_oat, arm64_art, arm64_oat
+FROM sides GROUP BY ALL HAVING count(*) = 1"""
+
+DEVICE_INSTALLED_APPS_SQL = "WITH" + _events("item") + """,
+changes AS (
+    SELECT agent_id, udid, pkg_name, ver_name, greatest(install_time, update_time, 0) AS changed, uninstall_time,
+           max(greatest(install_time, update_time, 0)) OVER w AS last_change, max(uninstall_time) OVER w AS gone
+    FROM events WHERE pkg_name IS NOT NULL WINDOW w AS (PARTITION BY agent_id, udid, pkg_name)
+)
+SELECT agent_id, udid, pkg_name, max(ver_name) AS ver_name, last_change
+FROM changes WHERE changed = last_change AND NOT (gone > 0 AND gone >= last_change) GROUP BY ALL"""
+
+APP_UNINSTALL_RATE_SQL = "WITH" + _events("item") + """,
+per_device AS (
+    SELECT pkg_name, agent_id, udid, max(uninstall_time) > 0 AS removed FROM events GROUP BY ALL
+)
+SELECT pkg_name, count(*)::BIGINT AS devices, count(*) FILTER (WHERE removed)::BIGINT AS uninstalled_devices,
+       count(*) FILTER (WHERE removed) / count(*) AS uninstall_rate
+FROM per_device GROUP BY pkg_name"""
+
+DAILY_APP_INSTALLS_SQL = "WITH" + _events("item") + """,
+installs AS (
+    SELECT DISTINCT CAST(make_timestamp(install_time * 1000) AS DATE) AS day, pkg_name, agent_id, udid
+    FROM events WHERE install_time > 0 AND install_time < 253402300800000
+)
+SELECT day, pkg_name, count(*)::BIGINT AS devices FROM installs GROUP BY ALL"""
+
+PACKAGE_SIGNERS_SQL = "WITH" + _events("item") + """,
+carried AS (
+    SELECT DISTINCT pkg_name, cert_md5, agent_id, udid FROM events WHERE pkg_name IS NOT NULL AND cert_md5 IS NOT NULL
+)
+SELECT pkg_name, cert_md5, count(*)::BIGINT AS devices, (count(*) OVER (PARTITION BY pkg_name))::BIGINT AS signers
+FROM carried GROUP BY pkg_name, cert_md5"""
+
+LOG_FILE_AUDIT_SQL = "WITH" + _ENVELOPES + """,
+lines AS (SELECT file_name, line_no, count(*) AS copies, count(reason) > 0 AS bad FROM checked GROUP BY ALL)
+SELECT file_name, count(*)::BIGINT AS lines, (sum(copies) - count(*))::BIGINT AS repeated,
+       (max(line_no) + 1 - count(*))::BIGINT AS missing, count(*) FILTER (WHERE bad)::BIGINT AS rejected
+FROM lines GROUP BY file_name"""

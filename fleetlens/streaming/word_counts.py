@@ -21,14 +21,17 @@ FEED_SCHEMA = "received_at timestamp_ntz, value string"
 
 def read_line_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
                      schema: str = FEED_SCHEMA, files_per_batch: int | None = None,
-                     text: bool = False) -> DataFrame:
-    """A streaming DataFrame of the files under ``source_dir`` matching ``pattern``."""
+                     text: bool = False, arrival_col: str | None = None) -> DataFrame:
+    """A streaming DataFrame of the files under ``source_dir`` matching ``pattern``.
+
+    With ``arrival_col`` every row also carries the time at which its batch
+    was received.
+    """
     reader = spark.readStream.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if text:
-        return reader.text(source_dir)
-    return reader.schema(schema).parquet(source_dir)
+    lines = reader.text(source_dir) if text else reader.schema(schema).parquet(source_dir)
+    return lines.withColumn(arrival_col, F.current_timestamp()) if arrival_col else lines
 
 
 def running_counts(lines: DataFrame, col: str = "value") -> DataFrame:
