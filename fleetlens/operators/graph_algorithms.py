@@ -51,9 +51,15 @@ class _RoundState:
 
 
 def _by_source(edges: DataFrame) -> DataFrame:
-    """The edges partitioned by ``src`` once, so that no later join on it moves them."""
+    """The edges partitioned by ``src`` and kept, so that no later join on it moves them.
+
+    They are persisted, since a checkpoint would forget how they are partitioned,
+    and filled at once, since only then does Spark's planner know it too.
+    """
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _cut(edges.repartition(partitions, "src"))
+    kept = edges.repartition(partitions, "src").persist()
+    kept.count()
+    return kept
 
 
 def propagate(graph: Graph, initial: DataFrame, send, merge, improves,
@@ -82,6 +88,7 @@ def propagate(graph: Graph, initial: DataFrame, send, merge, improves,
                     .select("id", "value"))
         improved = state.keep(improved)
         if improved.isEmpty():
+            edges.unpersist()
             return best
         rounds += 1
         if rounds > max_rounds:
@@ -170,6 +177,20 @@ def connected_components(graph: Graph, max_rounds: int = 1000,
             .select("id", F.least(F.col("id"), F.coalesce("m", F.col("id"))).alias("component")))
 
 
+def component_summary(graph: Graph, name: str = "name") -> DataFrame:
+    """``(component, members, links, named, lead_name)`` of each connected group.
+
+    ``links`` counts edges, ``named`` the vertices with a name, and
+    ``lead_name`` is that of the smallest id. Edges are counted per source
+    before they meet their component, so a hub's edges travel as one number.
+    """
+    links = graph.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("links"))
+    rows = graph.vertices.select("id", name).join(connected_components(graph), "id").join(links, "id", "left")
+    return rows.groupBy("component").agg(
+        F.count("*").alias("members"), F.coalesce(F.sum("links"), F.lit(0)).alias("links"), F.count(name).alias("named"),
+        F.max(F.when(F.col("id") == F.col("component"), F.col(name))).alias("lead_name"))
+
+
 def influence(graph: Graph, damping: float = 0.85, tolerance: float = 0.001, block: int = 10,
               max_blocks: int = 100) -> DataFrame:
     """``(id, score)``: each vertex's base of ``1 - damping`` plus what its in-neighbours pass on.
@@ -190,13 +211,14 @@ def influence(graph: Graph, damping: float = 0.85, tolerance: float = 0.001, blo
     base = 1.0 - damping
     degree = graph.edges.groupBy("src").agg(F.count("*").alias("degree"))
     pairs = graph.edges.groupBy("src", "dst").agg(F.count("*").alias("n")).join(shuffled_anew(degree), "src")
-    pairs = _by_source(pairs.select("src", F.col("dst").alias("id"), (damping * F.col("n") / F.col("degree")).alias("share")))
-    start = graph.vertices.select("id", F.lit(base).alias("score"))
+    pairs = _by_source(pairs.select("src", "dst", (damping * F.col("n") / F.col("degree")).alias("share")))
+    start = _cut(graph.vertices.select("id", F.lit(base).alias("score")))
     scores = _cut(start.withColumn("gain", F.lit(None).cast("double")))
     for _ in range(max_blocks):
         now = scores.select("id", "score")
         for _ in range(block):
-            passed = now.join(pairs, now["id"] == pairs["src"]).select(pairs["id"], (F.col("score") * F.col("share")).alias("score"))
+            passed = now.withColumnRenamed("id", "src").join(pairs, "src").select(
+                F.col("dst").alias("id"), (F.col("score") * F.col("share")).alias("score"))
             now = start.unionByName(passed).groupBy("id").agg(F.sum("score").alias("score"))
         before = scores.select("id", F.col("score").alias("old"), F.col("gain").alias("old_gain"))
         scores = _cut(now.join(before, "id").select("id", "score", "old_gain", (F.col("score") - F.col("old")).alias("gain")))
@@ -206,5 +228,6 @@ def influence(graph: Graph, damping: float = 0.85, tolerance: float = 0.001, blo
                           F.max(gain / F.col("score")).alias("gain"), F.count("old_gain").alias("known")).first()
         if not most["gain"] or (most["known"] and most["rate"] < 1
                                 and most["gain"] * most["rate"] / (1 - most["rate"]) <= tolerance):
+            pairs.unpersist()
             return scores.select("id", "score")
     raise RuntimeError("influence scores did not converge")

@@ -127,9 +127,12 @@ def app_lifecycle(lines: DataFrame, times_from: str = "wrapper",
     Each maximum is taken on its own, so the three times may come from
     different reports. Repeated lines change nothing.
     """
-    events = app_events(lines, times_from, control_chars, value_col)
-    return (events.groupBy(*IDENTITY)
-            .agg(*[F.max(t).alias(t) for t in TIMES]))
+    return latest_times(app_events(lines, times_from, control_chars, value_col))
+
+
+def latest_times(rows: DataFrame) -> DataFrame:
+    """One row per app identity with the maximum of each time."""
+    return rows.groupBy(*IDENTITY).agg(*[F.max(t).alias(t) for t in TIMES])
 
 
 def direct_inventory_rows(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import relational as rel
 from fleetlens.session import read_table
+from fleetlens.sources.json import conformed, read_json
 
 
 def asset_update_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,15 +27,39 @@ def asset_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
                          read_table(spark, tables_dir, "asset_ip_updates"))
 
 
-def write_asset_version(merged: DataFrame, table_root: str, version: str | None = None) -> str:
-    """Write a merged inventory as a new version folder of a table; never overwrite.
+#: An asset record as the JSON files hold it.
+ASSET_SCHEMA = "ip string, hostname string, owner string, os string, tags array<string>, updated_at timestamp_ntz"
+
 
-    Readers take the greatest ``version=`` folder. Returns the folder written.
+def field_changes(old: DataFrame, new: DataFrame, key: str = "ip", order_col: str = "updated_at") -> DataFrame:
+    """``(key, field, old_value, new_value)`` for each field that the newest new record changes.
+
+    Of several records of a key the latest counts, and a new one only if it is
+    not earlier than the old one. Values are compared in their own types, null
+    being equal to null alone, and returned as text. Both sides are reduced to
+    one record per key before they are shuffled, once, together.
+    """
+    fields = [c for c in old.columns if c not in (key, order_col)]
+    record = F.struct(order_col, *fields)
+    sides = (old.select(key, record.alias("old"), F.lit(None).cast(old.select(record).schema[0].dataType).alias("new"))
+             .unionByName(new.select(key, F.lit(None).cast(new.select(record).schema[0].dataType).alias("old"), record.alias("new")))
+             .where(F.col(key).isNotNull()))
+    latest = sides.groupBy(key).agg(*[F.max_by(side, f"{side}.{order_col}").alias(side) for side in ("old", "new")])
+    late = F.col(f"new.{order_col}") < F.col(f"old.{order_col}")
+    changes = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"old.{f}").cast("string").alias("old_value"),
+                                 F.col(f"new.{f}").cast("string").alias("new_value"),
+                                 (~F.col(f"old.{f}").eqNullSafe(F.col(f"new.{f}"))).alias("changed")) for f in fields])
+    return (latest.where(F.col("new").isNotNull() & ~F.coalesce(late, F.lit(False)))
+            .select(key, F.inline(changes)).where("changed").drop("changed"))
+
+
+def asset_changes(spark: SparkSession, assets_path: str, updates_path: str, schema: str | None = None) -> DataFrame:
+    """What a batch of asset updates changes, field by field, both read from JSON lines.
+
+    The files' schemas are inferred unless one is given.
     """
-    version = version or datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    path = f"{table_root.rstrip('/')}/version={version}"
-    merged.write.mode("errorifexists").parquet(path)
-    return path
+    old, new = (conformed(read_json(spark, path, schema), ASSET_SCHEMA) for path in (assets_path, updates_path))
+    return field_changes(old, new)
 
 
 def asset_text_search(spark: SparkSession, tables_dir: str, needle: str = "dor") -> DataFrame:

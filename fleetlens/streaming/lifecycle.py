@@ -1,13 +1,11 @@
 """The app-lifecycle table kept current from arriving log files.
 
-Each micro-batch computes the lifecycle rows of its new lines (already
-reduced to one row per identity within the batch) and commits them as an
-increment of a stored versioned table. The table's current content is the
-per-identity maximum over the last snapshot and the increments after it;
-every ``compact_every`` batches that view is written as a new snapshot.
-So a batch costs what it adds, not a rewrite of the whole table, and
-because maxima are idempotent a batch replayed after a crash changes
-nothing. No aggregation state is kept in the stream itself.
+Each micro-batch adds the lifecycle rows of its new lines, one per identity,
+to a Parquet table. Reading the table takes the maximum of each time per
+identity. So a batch costs what it adds, and because maxima are kept, a batch
+replayed after a crash changes nothing. ``compacted`` writes the merged rows
+as a new table when many small batches have piled up. No aggregation state is
+kept in the stream itself.
 """
 
 from __future__ import annotations
@@ -15,10 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pyspark.sql import functions as F
-
 from fleetlens.operators import telemetry as tel
-from fleetlens.sources.versioned import SNAPSHOT, VersionedTable
 
 LOG_SCHEMA = "file_name string, line_no long, value string"
 
@@ -34,34 +29,23 @@ def read_log_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parq
     return reader.schema(LOG_SCHEMA).parquet(source_dir)
 
 
-def upsert_increment(spark: SparkSession, table_root: str, lines: DataFrame,
-                     compact_every: int = 10) -> int:
-    """Add the lifecycle rows of ``lines`` to the table; compact now and then."""
-    table = VersionedTable(spark, table_root, increments=True)
-    version = table.commit(tel.app_lifecycle(lines))
-    if table.increments_since_snapshot() >= compact_every:
-        table.commit(lifecycle_view(table.read(version)), after=version, kind=SNAPSHOT)
-    return version
-
-
-def lifecycle_view(rows: DataFrame) -> DataFrame:
-    """One row per identity with each time's maximum (snapshot plus increments)."""
-    return rows.groupBy(*tel.IDENTITY).agg(*[F.max(t).alias(t) for t in tel.TIMES])
-
-
 def start_lifecycle_stream(lines: DataFrame, table_root: str, checkpoint_dir: str,
-                           available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Start adding every micro-batch of ``lines`` to the table at ``table_root``."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_increment(batch.sparkSession, table_root, batch, compact_every)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        tel.app_lifecycle(batch).write.mode("append").parquet(table_root)
 
     writer = (lines.writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(upsert))
+              .foreachBatch(add))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def lifecycle_table(spark: SparkSession, table_root: str) -> DataFrame | None:
+def lifecycle_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current lifecycle table: one row per identity."""
-    rows = VersionedTable(spark, table_root, increments=True).read()
-    return None if rows is None else lifecycle_view(rows)
+    return tel.latest_times(spark.read.parquet(table_root))
+
+
+def compacted(spark: SparkSession, table_root: str, new_root: str) -> None:
+    """Write the current table to a new folder, where a stream started on it may go on."""
+    lifecycle_table(spark, table_root).write.mode("errorifexists").parquet(new_root)

@@ -4,8 +4,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.operators import graph_algorithms
 from fleetlens.operators.graph import Graph
-from fleetlens.operators.graph_algorithms import connected_components, shortest_distances
+from fleetlens.operators.graph_algorithms import component_summary, connected_components, influence, shortest_distances
+from fleetlens.sources.edge_list import read_edge_list, write_edge_list, write_names
 
 # Made-up depots by age in years, and made-up routes between them with their tolls.
 AGES = {11: 7, 12: 31, 13: 19, 14: 31, 15: 4}
@@ -158,3 +160,86 @@ def test_join_mask_and_outer_join(spark):
 def test_map_triplets(spark):
     t = depot_graph(spark).map_triplets(relation=F.concat(F.col("src_name"), F.lit(">"), F.col("dst_name")))
     assert sorted(r.relation for r in t.edges.collect()) == ["east>north", "north>west", "south>east", "south>west"]
+
+
+def plain_influence(ids, edges, damping=0.85):
+    out = {i: sum(s == i for s, _ in edges) for i in ids}
+    scores = dict.fromkeys(ids, 1 - damping)
+    for _ in range(400):
+        scores = {i: 1 - damping + damping * sum(scores[s] / out[s] for s, d in edges if d == i) for i in ids}
+    return scores
+
+
+def test_influence_is_within_its_tolerance(spark):
+    rnd = random.Random(4)
+    ids = list(range(40))
+    edges = [(rnd.randrange(30), rnd.randrange(35)) for _ in range(90)]
+    edges += [(1, 2), (2, 3), (3, 1), (36, 37), (37, 36), (5, 5), (5, 5)]     # cycles, repeated self-loops
+    edges += [(i, 7) for i in range(20)]
+    g = Graph(spark.createDataFrame([(i,) for i in ids], "id long"), spark.createDataFrame(edges, "src long, dst long"))
+    want = plain_influence(ids, edges)
+    for tolerance in (0.05, 0.001):
+        got = as_dict(influence(g, tolerance=tolerance))
+        assert got.keys() == want.keys()
+        assert all(abs(got[i] - want[i]) <= tolerance * want[i] for i in ids)
+
+
+def test_influence_without_edges(spark):
+    g = Graph(spark.createDataFrame([(1,), (2,)], "id long"), spark.createDataFrame([], "src long, dst long"))
+    assert as_dict(influence(g)) == {1: pytest.approx(0.15), 2: pytest.approx(0.15)}
+
+
+def test_joins_split_a_hot_vertex(spark, scratch):
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "5k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    links = spark.range(0, 40000, 1, 8).select((F.col("id") % 997).alias("src"), F.when(F.col("id") % 3 > 0, 5).otherwise(
+        F.col("id") % 991).cast("long").alias("dst"))
+    links.write.parquet(f"{scratch}/links")
+    people = spark.range(1000).select("id", (F.col("id") % 90).cast("int").alias("age"))
+    g = Graph.from_tables(people, spark.read.parquet(f"{scratch}/links"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for df in (g.triplets(), g.subgraph(F.col("age") > 30).edges, g.aggregate_messages(F.col("src_age"), F.avg)):
+            df.collect()
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_rounds_leave_the_edges_in_place(spark, monkeypatch):
+    plans = []
+    keep = graph_algorithms._RoundState.keep
+
+    def noted(self, df, new_round=True):
+        out = keep(self, df, new_round)
+        if new_round:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+    monkeypatch.setattr(graph_algorithms._RoundState, "keep", noted)
+    e = spark.createDataFrame([(i, i + 1, 1) for i in range(6)], "src long, dst long, weight int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shortest_distances(Graph(spark.range(7), e), 0).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) >= 6
+    for plan in plans:
+        # The persisted edges show the one exchange that made them.
+        exchanged = [line for line in plan.splitlines() if "Exchange" in line and "REPARTITION_BY_NUM" not in line]
+        assert exchanged and not any("src#" in line for line in exchanged), plan
+
+
+def test_group_summary_from_two_files(spark, scratch):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (3, 3), (9, 8)], "src long, dst long")
+    people = spark.createDataFrame([(1, "a,\nb"), (2, None), (8, ""), (77, "alone")], "id long, name string")
+    write_edge_list(edges, f"{scratch}/edges")
+    write_names(people, f"{scratch}/names")
+    got = component_summary(read_edge_list(spark, f"{scratch}/edges", f"{scratch}/names"))
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 2, 2, 1, "a, b"), (3, 1, 1, 0, None), (8, 2, 1, 1, "")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import relational as rel
 from fleetlens.operators.windows import moving_stats, trailing_sum
 from fleetlens.plans import assets
+from fleetlens.sources.json import write_json
 from tests.conftest import rows_of
 
 
@@ -129,3 +130,39 @@ def test_upsert_matches_sql_where_the_winner_is_unique(spark, data_dir, scale):
     assert all(got[ip] in rows for ip, rows in best.items())
     unique = [ip for ip, rows in best.items() if len(rows) == 1]
     assert len(unique) >= 0.9 * len(best)
+
+
+def test_latest_event_before_each_row_for_any_span(spark):
+    rnd = random.Random(8)
+    rows = [(rnd.choice("abc"), rnd.randrange(60), i) for i in range(200)] + [("no events", 3, 200)]
+    events = [(rnd.choice("ab"), rnd.randrange(10, 60), rnd.choice("xyz")) for _ in range(15)]
+    want = []
+    for key, time, i in rows:
+        before = [(t, v) for k, t, v in events if k == key and t <= time]
+        at = max((t for t, _ in before), default=None)
+        want.append((key, time, i, at, min((v for t, v in before if t == at), default=None)))
+    left = spark.createDataFrame(rows, "key string, time long, i int")
+    right = spark.createDataFrame(events, "key string, time long, tel string")
+    for span in (1, 7, 1000):
+        got = rel.latest_before(left, right, "key", "time", "tel", "login_time", span)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+
+
+def test_typed_records_follow_the_declared_schema(spark):
+    lines = spark.createDataFrame([("a|7|x|more",), ("b|-7|",), ("c|1x|y",), ("d||z||",), ("e",)], "line string")
+    got = rel.typed_records(lines, "line", "|", "name string, n long, rest string")
+    assert [tuple(r) for r in got.collect()] == [("a", 7, "x"), ("c", None, "y"), ("d", None, "z")]
+
+
+@pytest.mark.parametrize("schema", [None, assets.ASSET_SCHEMA])
+def test_asset_changes_read_from_json(spark, scratch, schema):
+    t = [datetime.datetime(2026, 4, 1, 0, 0, 0, micro) for micro in range(3)]
+    old = [("a", "h", "o", None, ["x", "y"], t[1]), ("a", "older", "o", None, [], t[0]), ("b", "h", None, None, None, t[2]),
+           (None, "h", None, None, None, t[0]), ("same", "h", None, None, [], t[0])]
+    new = [("a", "h", "O", None, ["y", "x"], t[1]), ("b", "late", None, None, None, t[1]), ("c", None, None, None, [], t[0]),
+           (None, "g", None, None, None, t[0]), ("same", "h", None, None, [], t[2])]
+    for name, rows in (("old", old), ("new", new)):
+        write_json(spark.createDataFrame(rows, assets.ASSET_SCHEMA), f"{scratch}/{name}")
+    got = assets.asset_changes(spark, f"{scratch}/old", f"{scratch}/new", schema)
+    assert sorted((tuple(r) for r in got.collect()), key=str) == [
+        ("a", "owner", "o", "O"), ("a", "tags", "[x, y]", "[y, x]"), ("c", "tags", None, "[]")]

@@ -1,13 +1,14 @@
 """Streams fed file by file, stopped and restarted, end where batch jobs end."""
 
+import datetime
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from fleetlens.operators import telemetry as tel
 from fleetlens.operators.aggregations import word_count
-from fleetlens.plans import merges
-from fleetlens.sources.versioned import VersionedTable
+from fleetlens.plans import lines as line_jobs, merges, streams
 from fleetlens.streaming import lifecycle as life
 from fleetlens.streaming import word_counts as wc
 from tests.conftest import rows_of
@@ -53,7 +54,6 @@ def test_word_counts_survive_restart(spark, data_dir, scratch):
 
 
 def test_windowed_counts_put_a_token_in_four_sliding_windows(spark, scratch):
-    import datetime
     t = datetime.datetime(2026, 3, 1, 0, 0, 12)
     src = f"{scratch}/w"
     spark.createDataFrame([(t, "a b"), (None, "c")], wc.FEED_SCHEMA).write.parquet(src)
@@ -71,10 +71,11 @@ def test_lifecycle_stream_survives_restart(spark, data_dir, scratch):
     src, root, ckpt = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ckpt"
     for upto in (1, 3, 3):
         feed(spark, staged, src, upto)
-        q = life.start_lifecycle_stream(life.read_log_stream(spark, src, files_per_batch=1), root, ckpt,
-                                        compact_every=2)
+        q = life.start_lifecycle_stream(life.read_log_stream(spark, src, files_per_batch=1), root, ckpt)
         q.awaitTermination()
-    assert rows_of(life.lifecycle_table(spark, root)) == rows_of(tel.app_lifecycle(lines))
+    life.compacted(spark, root, f"{scratch}/compacted")
+    for table in (root, f"{scratch}/compacted"):
+        assert rows_of(life.lifecycle_table(spark, table)) == rows_of(tel.app_lifecycle(lines))
 
 
 def test_day_merges_in_any_order_and_reruns(spark, data_dir, scratch):
@@ -84,14 +85,13 @@ def test_day_merges_in_any_order_and_reruns(spark, data_dir, scratch):
     order = days[::-1] + days[:2]
     life_root, inv_root = f"{scratch}/life", f"{scratch}/inv"
     for day in order:
-        merges.merge_lifecycle(spark, life_root, merges.day_lines(spark, d, day))
-        merges.merge_inventory(spark, inv_root, merges.day_lines(spark, d, day))
-    assert rows_of(VersionedTable(spark, life_root).read()) == rows_of(tel.app_lifecycle(lines))
-    assert rows_of(VersionedTable(spark, inv_root, increments=True).read()) == rows_of(tel.app_inventory(lines))
+        merges.merge_lifecycle(spark, life_root, day, merges.day_lines(spark, d, day))
+        merges.merge_inventory(spark, inv_root, day, merges.day_lines(spark, d, day))
+    assert rows_of(merges.lifecycle_table(spark, life_root)) == rows_of(tel.app_lifecycle(lines))
+    assert rows_of(merges.inventory_table(spark, inv_root)) == rows_of(tel.app_inventory(lines))
 
 
 def test_watermark_drops_late_lines(spark, scratch):
-    import datetime
     t0 = datetime.datetime(2026, 3, 1)
     at = lambda s: t0 + datetime.timedelta(seconds=s)   # seconds after t0
     src = f"{scratch}/src"
@@ -105,3 +105,15 @@ def test_watermark_drops_late_lines(spark, scratch):
             out, ckpt, "append")
     got = {(r.window_start, r.word): r["count"] for r in wc.all_appended(spark, out).collect()}
     assert got == {(at(100), "w"): 1}
+
+
+def test_arrival_windows_lie_within_the_run_and_add_up(spark, data_dir):
+    d = f"{data_dir}/odd"
+    begin = datetime.datetime.now() - datetime.timedelta(seconds=10)
+    rows = streams.arrival_window_counts(spark, d).collect()
+    assert begin <= rows[0].window_start and rows[-1].window_start <= datetime.datetime.now()
+    assert [r.window_start for r in rows] == sorted(r.window_start for r in rows)
+    counts = Counter()
+    for r in rows:
+        counts[r.word] += r["count"]
+    assert counts == {r.word: r["count"] for r in line_jobs.word_count(spark, d).collect()}

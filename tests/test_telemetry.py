@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import telemetry as tel
-from fleetlens.operators.envelope import classify_lines
+from fleetlens.operators.envelope import RejectedLine, classify_lines, parse_envelopes, require_valid_lines
 from tests.conftest import rows_of
 
 
@@ -211,3 +211,16 @@ def test_huge_receive_time_is_not_a_time(spark):
         f"{d}/device_log_lines.parquet")
     got = telemetry.late_upload_counts(spark, d).collect()
     assert [(r.day, r.lines, r.late_lines, r.max_days_late) for r in got] == [("20260305", 1, 0, 0)]
+
+
+def test_strict_parsing_names_the_first_rejected_line(spark):
+    good = line(direct([app()]))
+    df = spark.createDataFrame([("f2", 0, "bad"), ("f1", 7, "a\tb\t{"), ("f1", 3, good), ("f1", 5, "a\tb\t{}")],
+                               "file_name string, line_no long, value string")
+    with pytest.raises(RejectedLine, match="f1, line 5: .*body"):
+        require_valid_lines(df)
+    require_valid_lines(df.where("line_no = 3"))
+    keep = ("file_name", "line_no")
+    assert parse_envelopes(df.where("line_no = 3"), keep=keep, on_error="fail").count() == 1
+    with pytest.raises(Exception, match="f1, 7, json"):
+        parse_envelopes(df.where("line_no = 7"), keep=keep, on_error="fail").collect()
