@@ -5,9 +5,15 @@ minwise values of its shingle set, which decide its way, and by a sketch, which
 tells how alike two documents are. A tree sends documents to child nodes by
 the values at positions that the node picks, so that similar documents tend to
 stay together and others part. Small nodes are compared exhaustively; large
-ones branch again until all their documents are known to be in one group.
-Independent trees are repeated until a pair at the threshold is found with the
-recall wanted, and every pair is then confirmed on the full sets.
+ones branch again. Independent trees are repeated until a pair at the threshold
+is found with the recall wanted.
+
+Many copies of one text stay together however often their node branches. So
+they are found first: in crowded nodes every document is compared with a few
+others and follows one that it is confirmed to be linked with. What is left
+outside the largest group of a node is mostly little, and is compared with the
+whole node, which takes time in proportion to its size. Links are confirmed on
+the full sets.
 """
 
 from __future__ import annotations
@@ -16,12 +22,11 @@ import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from hashlib import blake2b
-from itertools import count as count_from
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetlens.llm.batches import mix, shingles, texts
 from fleetlens.llm.common import stored
@@ -29,11 +34,11 @@ from fleetlens.llm.exact_dedup import may_repeat, repeated_bits
 from fleetlens.operators.graph import Graph
 from fleetlens.operators.graph_algorithms import connected_components
 
-#: Minwise values of a set; bytes of its sketch; trees; documents that a node may
-#: have to be compared exhaustively; levels after which a node has one child only;
-#: values that documents must share to go to the same first node, and to the same
-#: child of a large one; pivots of a large node.
-VALUES, SKETCH, TREES, LEAF, LEVELS, STEP, LATER_STEP, PIVOTS = 64, 256, 10, 32, 6, 3, 6, 8
+#: Minwise values of a set; bytes of its sketch; trees; documents that may be
+#: compared with all others of their node; values that documents must share to go
+#: to the same first node, and to the same child of a large one; documents of a
+#: crowded node that all others in it are compared with.
+VALUES, SKETCH, TREES, LEAF, STEP, LATER_STEP, PIVOTS = 64, 256, 10, 32, 3, 6, 8
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -109,64 +114,104 @@ def _first_nodes(trees: int, count: int):
     return first
 
 
-def _pivot_groups(sketches: np.ndarray, groups: np.ndarray, clear: float) -> np.ndarray:
-    """The group of each pivot of a node after those that are clearly alike have joined theirs."""
-    linked = (_alike(sketches[:, None], sketches[None]) >= clear) | (groups[:, None] == groups)
-    for _ in range(PIVOTS.bit_length()):
-        linked = linked @ linked
-    return np.where(linked, groups, np.iinfo(np.int64).max).min(axis=1)
+def _with_pivots(rows: DataFrame, rank: Column) -> DataFrame:
+    """The rows with the `pivots` of their node: in each of some random parts of it, the document of the highest rank."""
+    h = F.xxhash64("id", "node")
+    pivots = (rows.groupBy("node", F.pmod(h, F.lit(PIVOTS)).alias("part"))
+              .agg(F.max(F.struct(rank.alias("rank"), h.alias("h"), *[c for c in rows.columns if c != "node"])).alias("pivot"))
+              .groupBy("node").agg(F.collect_list("pivot").alias("pivots")))
+    return rows.join(pivots, "node")
+
+
+class _Meetings:
+    """Each row of a batch with each of its node's pivots: their positions, ids and likeness."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        pivots = batch.column("pivots")
+        self.sizes, self.pivots = pc.list_value_length(pivots).to_numpy(), pivots.flatten()
+        self.of, self.begins = np.repeat(np.arange(len(batch)), self.sizes), np.cumsum(self.sizes) - self.sizes
+        self.ids, self.others = self.column(batch.column("id"))[self.of], self.column(self.pivots.field("id"))
+        (self.values, sketches), (_, self.sketches) = _matrix(batch.column("signature")), _matrix(self.pivots.field("signature"))
+        # A few rows at a time, as every meeting takes two sketches.
+        self.agree = np.concatenate([np.empty(0), *[_alike(sketches[self.of[i:i + 8192]], self.sketches[i:i + 8192])
+                                                    for i in range(0, len(self.of), 8192)]])
+
+    @staticmethod
+    def column(column: pa.Array) -> np.ndarray:
+        return column.to_numpy(zero_copy_only=False)
+
+
+def _leaders(similarity: float):
+    """Arrow function from rows with pivots to the pivots that may be linked with them and are more central."""
+    near = similarity - _error(similarity)
+
+    def leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            m = _Meetings(batch)
+            own, other = m.column(batch.column("central"))[m.of], m.column(m.pivots.field("central"))
+            led = (m.agree >= near) & ((other > own) | ((other == own) & (m.others > m.ids)))
+            yield pa.RecordBatch.from_arrays([pa.array(x[led]) for x in (m.ids, m.others, m.agree, other)], ["a", "b", "agree", "central"])
+    return leaders
+
+
+def copies_of_leaders(docs: DataFrame, rows: DataFrame, similarity: float, words: int) -> DataFrame:
+    """(id, root): groups of documents in crowded nodes that follow each other, confirmed on the full sets.
+
+    A document that shares crowded nodes with many others is central, as an
+    original is among its copies. Each document follows a more central one,
+    so no circles arise.
+    """
+    part = F.pmod(F.xxhash64("id", "node"), F.lit(PIVOTS))
+    crowded = _with_pivots(rows.filter(F.col("n") > LEAF).drop("n"), F.when(part < PIVOTS // 2, F.col("central")).otherwise(0))
+    clear = F.least("agree", F.lit(similarity + _error(similarity)))
+    best = (crowded.mapInArrow(_leaders(similarity), "a long, b long, agree double, central long")
+            .groupBy("a").agg(F.max_by("b", F.struct(clear.alias("clear"), "central", "b")).alias("b")))
+    return _roots(confirmed(docs, stored(best, "leaders"), similarity, words).select(F.col("a").alias("id"), F.col("b").alias("root")))
 
 
 def _branch(similarity: float, count: int):
-    """Arrow function from rows with their node's pivots to one table of three kinds of rows.
-
-    Rows of small nodes, which have no pivots, stay as they are. In a large
-    node a row is linked with the pivot most like it and with those outside
-    its group, joins the group of a pivot that is clearly like it, and goes to
-    the child nodes. There it can still meet documents of other groups, such as
-    an original that its copies resemble more than each other. `central` is
-    how much a row is like the pivots.
+    """Arrow function from the rows of large nodes, with pivots, to their children and to pairs.
+
+    A row that follows no other yet joins the group of a pivot that is clearly
+    like it, and is paired with that pivot. In the child nodes it can still meet
+    documents of other groups.
     """
-    near, clear = similarity - _error(similarity), similarity + 2 * _error(similarity)
+    clear = similarity + 3 * _error(similarity)
 
     def branch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            is_small = batch.column("pivots").is_null()
-            small, large = batch.filter(is_small), batch.filter(pc.invert(is_small))
-            yield _rows("small", *[small.column(c) for c in ("node", "id", "signature", "group", "central")])
-            if not len(large):
-                continue
-            column = lambda rows, name: rows.field(name).to_numpy(zero_copy_only=False)
-            ids, groups, nodes = (large.column(c).to_numpy(zero_copy_only=False) for c in ("id", "group", "node"))
-            (values, sketches), pivots = _matrix(large.column("signature")), large.column("pivots")
-            sizes, pivots = pc.list_value_length(pivots).to_numpy(), pivots.flatten()
-            of, pivot, pivot_group = np.repeat(np.arange(len(ids)), sizes), column(pivots, "id"), column(pivots, "group")
-            _, pivot_sketches = _matrix(pivots.field("signature"))
-            agree, itself, begins = _alike(sketches[of], pivot_sketches), ids[of] == pivot, np.cumsum(sizes) - sizes
-            # All rows of a node have the same pivots, so their groups are joined once.
-            _, first, same = np.unique(nodes, return_index=True, return_inverse=True)
-            joined = [_pivot_groups(pivot_sketches[a:a + n], pivot_group[a:a + n], clear) for a, n in zip(begins[first], sizes[first])]
-            joined = np.concatenate([joined[i] for i in same])
-            member = (agree >= clear) | (groups[of] == pivot_group)
-            group = np.minimum.reduceat(np.where(member, joined, np.iinfo(np.int64).max), begins)
-            group = np.where(np.logical_or.reduceat(member, begins), group, groups)
-            agree[itself] = 0
-            most, is_pivot = np.maximum.reduceat(agree, begins), np.logical_or.reduceat(itself, begins)
-            link = ~itself & (agree >= near) & ((agree == most[of]) | is_pivot[of] | (joined != group[of]))
-            yield _rows("link", pa.nulls(link.sum(), pa.int64()), pa.array(ids[of][link]), other=pivot[link], agree=agree[link])
-            central = np.add.reduceat(agree, begins) / np.maximum(sizes - is_pivot, 1)
-            for children in _children(nodes.view(np.uint64), values, count, LATER_STEP):
-                yield _rows("child", pa.array(children.view(np.int64)), large.column("id"), large.column("signature"), group, central)
+            m = _Meetings(batch)
+            ids, groups = (m.column(batch.column(c)) for c in ("id", "group"))
+            theirs = m.column(m.pivots.field("group"))
+            # Only towards smaller groups' names, so that two pivots can't trade places.
+            joins = np.where((m.agree >= clear) & (theirs < groups[m.of]) & (groups == ids)[m.of], theirs, np.iinfo(np.int64).max)
+            least = np.minimum.reduceat(joins, m.begins)
+            link = (joins == least[m.of]) & (joins < np.iinfo(np.int64).max)
+            yield _rows(m.ids[link], other=m.others[link], agree=m.agree[link])
+            group = np.minimum(groups, least)
+            for children in _children(m.column(batch.column("node")).view(np.uint64), m.values, count, LATER_STEP):
+                yield _rows(ids, node=children.view(np.int64), signature=batch.column("signature"), group=group)
     return branch
 
 
-def _rows(kind: str, node: pa.Array, ids: pa.Array, signature=None, group=None, central=None, other=None, agree=None) -> pa.RecordBatch:
-    n = len(ids)
-    column = lambda values, kind: pa.nulls(n, kind) if values is None else values if isinstance(values, pa.Array) else pa.array(values)
-    return pa.RecordBatch.from_arrays([
-        pa.array([kind] * n, pa.string()), node, ids, column(signature, pa.binary()), column(group, pa.int64()),
-        column(central, pa.float64()), column(other, pa.int64()), column(agree, pa.float64())],
-        ["kind", "node", "id", "signature", "group", "central", "other", "agree"])
+def _rows(ids: np.ndarray, **columns) -> pa.RecordBatch:
+    kinds = {"node": pa.int64(), "signature": pa.binary(), "group": pa.int64(), "other": pa.int64(), "agree": pa.float64()}
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids), *[pa.array(columns[c]) if c in columns else pa.nulls(len(ids), kind) for c, kind in kinds.items()]],
+        ["id", *kinds])
+
+
+def _visit(similarity: float):
+    """Arrow function from rows with the few others of their node as `pivots` to the pairs that may reach the similarity."""
+    least = similarity - 4 * _error(similarity)
+
+    def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            m = _Meetings(batch)
+            apart = m.column(batch.column("group"))[m.of] != m.column(m.pivots.field("group"))
+            found = apart & (m.agree >= least)
+            yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (m.ids, m.others, m.agree)], ["a", "b", "agree"])
+    return visit
 
 
 def _compare(similarity: float):
@@ -198,38 +243,42 @@ def _compare(similarity: float):
     return compare
 
 
-def likely_pairs(sets: DataFrame, similarity: float, trees: int = TREES) -> DataFrame:
-    """Pairs (a, b, agree), a < b, of `sets` (id, signature) that meet in a tree and whose sketches are alike."""
+def tree_rows(sets: DataFrame, similarity: float, trees: int) -> DataFrame:
+    """(node, id, n, signature, central): documents in the first nodes that they share with others, `n` in all."""
+    count = math.ceil(similarity ** -STEP)
+    nodes = stored(sets.mapInArrow(_first_nodes(trees, count), "node long, id long"), "tree-nodes")
+    shared = stored(nodes.join(nodes.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1"), "node"), "shared-nodes")
+    central = shared.groupBy("id").agg(F.sum("n").alias("central"))
+    return stored(shared.join(sets.join(central, "id"), "id").select("node", "id", "n", "signature", "central"), "node-members")
+
+
+def likely_pairs(rows: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b, agree), a < b, that meet in a tree, are in different groups and have sketches that are alike.
+
+    `rows` (node, id, signature, group) are the first nodes' documents.
+    """
     # So many children that a pair at the similarity can expect to meet in one.
-    first_count, count = (math.ceil(similarity ** -step) for step in (STEP, LATER_STEP))
-    nodes = stored(sets.mapInArrow(_first_nodes(trees, first_count), "node long, id long"), "tree-nodes")
-    shared = stored(nodes.groupBy("node").count().filter("count > 1").select("node"), "shared-nodes")
-    rows = stored(nodes.join(shared, "node").join(sets, "id").select(
-        "node", "id", "signature", F.col("id").alias("group"), F.lit(0.0).alias("central")), "node-members")
-    small, links = [], []
-    for level in count_from(1):
-        # The first pivots are random, later ones are central, as an original is among its copies.
-        h = F.xxhash64("id", "node")
-        pivots = (rows.groupBy("node", F.pmod(h, F.lit(PIVOTS)).alias("part"))
-                  .agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
-                       F.max(F.struct("central", h.alias("h"), "id", "signature", "group")).alias("pivot"))
-                  .groupBy("node").agg(F.sum("n").alias("n"), (F.min("low") == F.max("high")).alias("one_group"),
-                                       F.collect_list(F.struct("pivot.id", "pivot.signature", "pivot.group")).alias("pivots"))
-                  .filter(F.col("n") > LEAF).select("node", "one_group", "pivots"))
-        pivots = stored(pivots, "pivots")
-        if pivots.filter("not one_group").isEmpty():
-            small.append(rows.join(pivots.select("node"), "node", "left_anti"))
+    count = math.ceil(similarity ** -LATER_STEP)
+    small, pairs = [], []
+    while True:
+        sizes = stored(rows.groupBy("node", "group").agg(F.count("*").alias("n")).groupBy("node").agg(
+            F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("largest")).filter(F.col("n") > LEAF)
+            .select("node", F.col("largest.group").alias("main"), (F.col("n") - F.col("largest.n")).alias("others")), "large-nodes")
+        small.append(rows.join(sizes.select("node"), "node", "left_anti"))
+        visited = rows.join(sizes.filter(F.col("others").between(1, LEAF)).select("node", "main"), "node")
+        others = visited.filter("group <> main").groupBy("node").agg(F.collect_list(F.struct("id", "signature", "group")).alias("pivots"))
+        pairs.append(visited.drop("main").join(others, "node").mapInArrow(_visit(similarity), "a long, b long, agree double"))
+        large = sizes.filter(F.col("others") > LEAF).select("node")
+        if large.isEmpty():
             break
-        found = stored(rows.join(pivots, "node", "left").filter("one_group is null or not one_group").drop("one_group").mapInArrow(
-            _branch(similarity, count if level < LEVELS else 1),
-            "kind string, node long, id long, signature binary, group long, central double, other long, agree double"), "branched-nodes")
-        of_kind = lambda kind: found.filter(F.col("kind") == kind)
-        small.append(of_kind("small").select(*rows.columns))
-        links.append(of_kind("link").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), "agree"))
-        rows = of_kind("child").select(*rows.columns)
+        found = stored(_with_pivots(rows.join(large, "node"), F.lit(0)).mapInArrow(
+            _branch(similarity, count), "id long, node long, signature binary, group long, other long, agree double"), "branched-nodes")
+        pairs.append(found.filter("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b"), "agree"))
+        rows = found.filter("node is not null").select(*rows.columns)
     met = (reduce(DataFrame.unionByName, small).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("id", "signature", "group"))).alias("members"))
            .filter("size(members) > 1").select("members").mapInArrow(_compare(similarity), "a long, b long, agree double"))
-    return reduce(DataFrame.unionByName, links, met).groupBy("a", "b").agg(F.max("agree").alias("agree"))
+    return (reduce(DataFrame.unionByName, pairs, met).groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.max("agree").alias("agree")))
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame, similarity: float, words: int) -> DataFrame:
@@ -257,7 +306,7 @@ def _sets(piece, words: int) -> Iterator[np.ndarray]:
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """(id, root): where each document ends that follows `links` (id, root), one for each id and always to a smaller one."""
+    """(id, root): where each document ends that follows `links` (id, root), one for each id and without circles."""
     while True:
         further = links.select(F.col("id").alias("root"), F.col("root").alias("further"))
         jumped = stored(links.join(further, "root", "left").select(
@@ -267,29 +316,40 @@ def _roots(links: DataFrame) -> DataFrame:
             return links
 
 
-def connect(docs: DataFrame, likely: DataFrame, similarity: float, words: int) -> DataFrame:
-    """(id, component) of the groups that the confirmed ones of `likely` make; documents alone may be missing.
+def _renamed(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of groups src < dst after some have got new roots; those within one group are left out."""
+    of = lambda x: groups.select(F.col("id").alias(x), F.col("root").alias(f"{x}_root"))
+    src, dst = F.coalesce("src_root", "src"), F.coalesce("dst_root", "dst")
+    return (pairs.join(of("src"), "src", "left").join(of("dst"), "dst", "left").filter(src != dst)
+            .select("a", "b", "agree", F.least(src, dst).alias("src"), F.greatest(src, dst).alias("dst")))
+
+
+def connect(docs: DataFrame, likely: DataFrame, groups: DataFrame, similarity: float, words: int) -> DataFrame:
+    """(id, root) of the groups that arise from `groups` (id, root) and the confirmed ones of the likely pairs.
 
-    Each document is first compared with one that seems clearly alike, the
-    smallest id of these, or else with the one most like it. A pair within a
-    group that this has made can't change the groups; all other pairs are
-    compared then, and their links connect whole groups.
+    Each group is first tried with one that seems clearly alike, the smallest
+    of these, or else with the one most like it. A pair within a group that
+    this has made can't change the groups; all other pairs are compared then.
+    A group without a link to another may be missing.
     """
     clear = F.least("agree", F.lit(similarity + _error(similarity)))
-    first = stored(likely.groupBy("b").agg(F.max_by("a", F.struct(clear.alias("clear"), -F.col("a"))).alias("a")), "first-pairs")
-    groups = _roots(confirmed(docs, first, similarity, words).select(F.col("b").alias("id"), F.col("a").alias("root")))
-    of = lambda x: groups.select(F.col("id").alias(x), F.col("root").alias(f"r{x}"))
-    rooted = lambda pairs: (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-                            .select("a", "b", F.coalesce("ra", "a").alias("src"), F.coalesce("rb", "b").alias("dst")).filter("src <> dst"))
-    apart = stored(rooted(likely.select("a", "b")).select("a", "b").join(first, ["a", "b"], "left_anti"), "pairs-apart")
-    links = stored(rooted(confirmed(docs, apart, similarity, words)).select("src", "dst").distinct(), "group-links")
-    if links.isEmpty():
-        return groups.withColumnRenamed("root", "component")
-    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    joined = stored(connected_components(Graph(ends, links)), "joined-groups")
-    members = groups.unionByName(ends.select("id", F.col("id").alias("root")))
-    return (members.join(joined.withColumnRenamed("id", "root"), "root", "left")
-            .select("id", F.coalesce("component", "root").alias("component")))
+    pairs = stored(_renamed(likely.withColumns({"src": F.col("a"), "dst": F.col("b")}), groups), "group-pairs")
+    first = stored(pairs.groupBy("dst").agg(F.max_by(F.struct("a", "b", "src"), F.struct(clear.alias("clear"), -F.col("src"), "a", "b")).alias("best"))
+                   .select("dst", "best.*"), "first-pairs")
+    joined = _roots(first.join(confirmed(docs, first.select("a", "b"), similarity, words), ["a", "b"]).select(
+        F.col("dst").alias("id"), F.col("src").alias("root")))
+    apart = stored(_renamed(pairs, joined).join(first, ["a", "b"], "left_anti"), "pairs-apart")
+    links = stored(apart.join(confirmed(docs, apart.select("a", "b"), similarity, words), ["a", "b"]).select("src", "dst").distinct(), "group-links")
+    steps = [joined]
+    if not links.isEmpty():
+        ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+        steps.append(stored(connected_components(Graph(ends, links)), "joined-groups").withColumnRenamed("component", "root"))
+    for step in steps:
+        new = step.select(F.col("id").alias("root"), F.col("root").alias("new"))
+        # A root that joins another group has no row of its own yet.
+        groups = stored(groups.join(new, "root", "left").select("id", F.coalesce("new", "root").alias("root"))
+                        .unionByName(step.join(groups.select("id"), "id", "left_anti")), "grown-groups")
+    return groups
 
 
 def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, trees: int = TREES,
@@ -308,10 +368,13 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, trees:
     # Documents with the same set are one vertex, whatever their number.
     classes = stored(sets.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "set-classes")
-    vertices = classes.select("id", "signature")
-    likely = stored(likely_pairs(vertices, similarity, trees), "likely-pairs")
-    groups = connect(docs, likely, similarity, words)
-    of_set = stored(classes.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component")), "set-components")
+    rows = tree_rows(classes.select("id", "signature"), similarity, trees)
+    groups = copies_of_leaders(docs, rows, similarity, words)
+    grouped = stored(rows.join(groups, "id", "left").select("node", "id", "signature", F.coalesce("root", "id").alias("group")), "grouped-members")
+    groups = connect(docs, stored(likely_pairs(grouped, similarity), "likely-pairs"), groups, similarity, words)
+    named = classes.select("set_key", "id").join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    smallest = named.groupBy("root").agg(F.min("id").alias("component"))
+    of_set = stored(named.join(smallest, "root").select("set_key", "component"), "set-components")
     return (sets.select("doc_id", "n_shingles", "set_key").join(of_set, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
