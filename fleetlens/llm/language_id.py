@@ -47,7 +47,7 @@ class Model:
     def __init__(self, languages: list[str], counts: np.ndarray, scripts: np.ndarray):
         self.languages = languages
         share = (counts + 0.5) / (counts.sum(axis=0) + 0.5 * SLOTS)
-        self.scores = np.log(share / share.mean(axis=1, keepdims=True)).astype(np.float32)
+        self.scores = np.log(share / (share.sum(axis=1, keepdims=True) / max(len(languages), 1))).astype(np.float32)
         self.foreign = np.where(scripts < 1e-3 * np.maximum(scripts.sum(axis=0), 1), FOREIGN, 0.0).astype(np.float32)
         self.foreign[0] = 0
 
@@ -94,12 +94,13 @@ def label_words(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Count the strings and scripts of every text whose language is known.
 
-    The driver reads a row for each slot and language at most.
+    The driver reads a row for each slot and language at most. Without any such
+    text the model knows no language, and all texts are undetermined.
     """
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang is not null")
     languages = sorted(r[0] for r in known.select("lang").distinct().collect())
     if not languages:
-        raise ValueError("no text has a language to learn from")
+        return Model([], np.zeros((SLOTS, 0)), np.zeros((256, 0)))
     number = {x: i for i, x in enumerate(languages)}
     n, kinds = len(languages), SLOTS + 256
 
@@ -127,7 +128,8 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     """The language of every text, and its passages.
 
     Returns doc_id, lang_pred (the language that most of the text's bytes are
-    in; 'und' for a text that is null or has no letter), score (their share, 0
+    in; 'und' for a text that is null or has no letter, and for all texts if the
+    model knows no language), score (their share, 0
     for 'und') and spans: language, first word and number of words. Repeated
     rows are each labelled; an empty table gives no rows.
     """
@@ -138,7 +140,7 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
             begins, ends, first = piece.words()
             scores, out = model.word_scores(piece, begins, ends), []
             for a, b, text in zip(first[:-1], first[1:], piece.rows.column("text")):
-                if a == b or not _has_letter(text.as_py()):
+                if a == b or not model.languages or not _has_letter(text.as_py()):
                     out.append(("und", 0.0, []))
                     continue
                 labels = label_words(scores[a:b], switch)

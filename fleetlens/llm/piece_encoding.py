@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -161,11 +162,11 @@ class PieceCodec:
         return found
 
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        known = self.known_words
-        for word in self.split(self.processor.normalize(text)):
-            ids += known.get(word) or self.word_ids(word)
-        return ids
+        words, known = self.split(self.processor.normalize(text)), self.known_words.get
+        found = list(map(known, words))
+        if None in found:
+            found = [ids or known(word) or self.word_ids(word) for word, ids in zip(words, found)]
+        return list(chain.from_iterable(found))
 
     def decode(self, ids: list[int]) -> str:
         return self.processor.decode(ids)
@@ -189,7 +190,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
             for part in texts(iter([batch]), "text"):
                 found = [codec.encode(text or "") for text in part.rows.column("text").to_pylist()]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                ids = pa.array(np.fromiter((i for ids in found for i in ids), np.int32, int(ends[-1])))
+                ids = pa.array(np.fromiter(chain.from_iterable(found), np.int32, int(ends[-1])))
                 out = [part.rows.column("id"), pa.ListArray.from_arrays(pa.array(ends), ids)]
                 if decoded:
                     out.append(pa.array([codec.decode(ids) for ids in found], pa.string()))
