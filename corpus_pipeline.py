@@ -1,7 +1,8 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage is written as Parquet and read again by the next, so a failed run
-can go on from the last table that is complete.
+can go on from the last table that is complete. A null text counts as empty.
+An empty table passes through every stage as an empty one.
 """
 
 from __future__ import annotations
@@ -17,8 +18,14 @@ from fleetlens.session import read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter; learn the languages from all labelled ones."""
-    found = language_id.identify(docs, language_id.fit(docs))
+    """Drop documents without any letter; learn the languages from all labelled ones.
+
+    Where no document is labelled nothing can be judged, and all stay.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs
+    found = language_id.identify(docs, model)
     rejected = found.filter("lang_pred = 'und'").select("doc_id")
     return docs.join(stored(rejected, "no-language"), "doc_id", "left_anti").select(*docs.columns)
 
