@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.session import new_shared_path
+
 
 def tokenize(df: DataFrame, text_col: str = "text", out: str = "tokens") -> DataFrame:
     """Lower-cased whitespace tokens; rows with null text are dropped."""
@@ -138,11 +140,20 @@ def merged_params(classifier: LogisticRegression, *overrides: dict) -> dict:
     return merged
 
 
-def fit_classifier(pipeline: Pipeline, training: DataFrame, *overrides: dict) -> PipelineModel:
-    """Fit, applying parameter overrides to the logistic regression stage."""
+def fit_classifier(pipeline: Pipeline, training: DataFrame, *overrides: dict, path: str | None = None) -> PipelineModel:
+    """Fit, applying parameter overrides to the logistic regression stage.
+
+    The model is saved, at ``path`` or else in the shared folder, and read back.
+    A newly fitted one holds a summary of its training and with it the
+    session, which can't always be sent to tasks: not once it has observed a
+    metric. The saved model has only the parameters and coefficients.
+    """
     lr = pipeline.getStages()[-1]
     params = merged_params(lr, *overrides)
-    return pipeline.fit(training, params) if params else pipeline.fit(training)
+    model = pipeline.fit(training, params) if params else pipeline.fit(training)
+    path = path or new_shared_path(training.sparkSession, "classifier")
+    model.write().save(path)
+    return PipelineModel.load(path)
 
 
 def effective_params(model: PipelineModel) -> dict[str, object]:

@@ -76,18 +76,14 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_risk_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                           *overrides: dict) -> PipelineModel:
-    """Fit the risk classifier and, with ``model_path``, save it for later scoring."""
-    model = tf.fit_classifier(tf.risk_pipeline(), training_rows(spark, tables_dir), *overrides)
-    if model_path:
-        model.write().save(model_path)
-    return model
+    """Fit the risk classifier and save it, at ``model_path`` for later scoring."""
+    return tf.fit_classifier(tf.risk_pipeline(), training_rows(spark, tables_dir), *overrides, path=model_path)
 
 
 def text_risk_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, save, reload and score every description for risk (threshold 0.5)."""
-    path = new_shared_path(spark, "risk-model")
-    train_risk_classifier(spark, tables_dir, path)
-    return tf.score(PipelineModel.load(path), texts(spark, tables_dir), "text_id", 0.5)
+    model = train_risk_classifier(spark, tables_dir, new_shared_path(spark, "risk-model"))
+    return tf.score(model, texts(spark, tables_dir), "text_id", 0.5)
 
 
 def classifier_overrides_model(spark: SparkSession, tables_dir: str):

@@ -2,8 +2,10 @@ import math
 import struct
 from collections import Counter
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from fleetlens.operators import text_features
 from fleetlens.plans import text as X
 
 
@@ -91,3 +93,16 @@ def test_classifiers_reach_holdout_accuracy(spark, data_dir):
     strict = X.classifier_overrides(spark, d)
     assert X.holdout_accuracy(strict, spark, d) >= 0.8
     assert strict.where((F.col("probability") > 0.55) != (F.col("prediction") == 1.0)).count() == 0
+
+
+def test_classifier_scores_after_an_observed_metric(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3
+    # Made-up descriptions.
+    rows = [(i, "reads every message" if i % 2 else "shows the weather", float(i % 2)) for i in range(40)]
+    texts = spark.createDataFrame(rows, "text_id long, text string, label double")
+    model = text_features.fit_classifier(text_features.risk_pipeline(), texts, {"regParam": 0.1})
+    assert text_features.effective_params(model)["regParam"] == 0.1
+    scored = text_features.score(model, texts, "text_id", 0.5).collect()
+    assert {r.text_id: r.prediction for r in scored} == {i: label for i, _, label in rows}
