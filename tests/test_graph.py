@@ -184,6 +184,16 @@ def test_influence_is_within_its_tolerance(spark):
         assert all(abs(got[i] - want[i]) <= tolerance * want[i] for i in ids)
 
 
+def test_kept_edges_are_joined_without_moving_or_sorting_them(spark):
+    edges = graph_algorithms._by_source(spark.range(900).select((F.col("id") % 31).alias("src"), F.col("id").alias("dst")))
+    scores = spark.range(31).withColumnRenamed("id", "src").hint("merge")
+    plan = scores.join(edges, "src")._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan
+    executed = scores.join(edges, "src")._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert executed.count("Exchange") == 1 and executed.count("Sort [") == 1
+    edges.unpersist()
+
+
 def test_influence_without_edges(spark):
     g = Graph(spark.createDataFrame([(1,), (2,)], "id long"), spark.createDataFrame([], "src long, dst long"))
     assert as_dict(influence(g)) == {1: pytest.approx(0.15), 2: pytest.approx(0.15)}
