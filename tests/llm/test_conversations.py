@@ -130,3 +130,12 @@ def test_languages_without_labels(spark):
         got = language_id.identify(docs, language_id.fit(table)).collect()
         assert [(r.lang_pred, r.score) for r in got] == [("und", 0.0)] * 2
     assert language_id.identify(docs.limit(0), language_id.fit(docs)).count() == 0
+
+
+def test_pieces_learnt_in_one_task_serve_the_next(model):
+    codec = piece_encoding._codec(model)
+    draw = random.Random(7)
+    # Made-up words, with and without pieces that fit at once.
+    texts = ["".join(draw.choices("aeinrst b中", k=draw.randrange(90))) for _ in range(500)]
+    assert [codec.encode(t) for t in texts] == [codec.processor.encode(t) for t in texts]
+    assert piece_encoding._codec(bytes(bytearray(model))) is codec
