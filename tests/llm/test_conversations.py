@@ -139,3 +139,15 @@ def test_pieces_learnt_in_one_task_serve_the_next(model):
     texts = ["".join(draw.choices("aeinrst b中", k=draw.randrange(90))) for _ in range(500)]
     assert [codec.encode(t) for t in texts] == [codec.processor.encode(t) for t in texts]
     assert piece_encoding._codec(bytes(bytearray(model))) is codec
+
+
+def test_pieces_of_words_in_use_are_remembered(model, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "KNOWN_WORDS", 4)
+    codec = piece_encoding.PieceCodec(model)
+    encoded = []
+    codec.known_words.encode = lambda word: encoded.append(word) or codec.word_ids(word)
+    # Made-up lines; "the" comes back before four other words have passed.
+    text = "the one\nthe two\nthe three\nthe four\nthe five  six\nthe "
+    assert codec.encode(text) == codec.processor.encode(text)
+    assert [encoded.count(word) for word in ("the", "▁the", "\n", "▁▁six")] == [1, 1, 1, 1]
+    assert len(codec.known_words) + len(codec.known_words.earlier) <= 8
