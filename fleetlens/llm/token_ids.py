Token ids: tiktoken does the merging where it gives the same ids

Symptom: op1_token_files spends most of its CPU time in Python, on encoding words that a task has not seen yet.
Evidence: over 0.10 GB, tasks took 1223 CPU seconds a GB, 851 of them in Python. Texts with two spaces or line ends in a row went to the slowest path, the tokenizers library.
Fix: byte-level tokenizers whose ids rise from merge to merge are handed to tiktoken, which needs no remembered words. Other tokenizers, special tokens in a text and very long white space keep their ways.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 391 -> 266 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2704 -> 1642 s, shuffle 6.90 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 20.34 -> 20.34 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 189 -> 156 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 #: How byte-level tokenizers cut a text before merging; no token crosses a cut.
@@ -20,6 +21,9 @@ _PRINTS = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _OTHERS = [b for b in range(256) if b not in _PRINTS]
 BYTE_CHARS = [chr(b if b in _PRINTS else 256 + _OTHERS.index(b)) for b in range(256)]
 
+#: White space in a row, in characters, that could be too much for `tiktoken`, which fails at a million.
+LONG_BLANK = 100_000
+
 #: New words after which those not asked for since the last time are forgotten. Some
 #: 150 bytes each, for up to twice as many.
 REMEMBERED = 200_000
@@ -57,8 +61,9 @@ class _Ids(dict):
 class TextEncoder:
     """Encodes texts with the tokenizer that `definition` (its JSON file's content) describes.
 
-    Most words repeat, so each is encoded once and looked up afterwards. That
-    is exact for byte-level tokenizers that cut texts by the usual pattern, on
+    Byte-level tokenizers that cut texts by the usual pattern have faster ways
+    to the same ids. If their ids rise from merge to merge, `tiktoken` does the
+    merging. Otherwise each word is encoded once and looked up afterwards, on
     texts whose words have one space or line end between them. The library
     encodes any other text as a whole.
     """
@@ -73,6 +78,27 @@ class TextEncoder:
         self.merge = self.tokenizer.model.tokenize
         self.first, self.later = _Ids(self._piece, ""), _Ids(self._piece, " ")
         self.vocabulary = self.tokenizer.get_vocab_size()
+        self.ranked = self._ranked(spec["model"]) if self.by_word else None
+
+    def _ranked(self, model: dict) -> tiktoken.Encoding | None:
+        """The model in `tiktoken`, or None if that could give other ids.
+
+        It joins the neighbours whose union has the lowest id. These are the
+        first merge's if ids rise from merge to merge and each token is what
+        merging its own text gives.
+        """
+        if any(model.get(key) for key in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")):
+            return None
+        vocabulary = model["vocab"]
+        # A merge is a pair or, in older files, one text with a space.
+        merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+        ids = [vocabulary[token] for token in merged]
+        if (not vocabulary.keys() >= set(BYTE_CHARS) or ids != sorted(set(ids))
+                or any([t.id for t in self.merge(token)] != [i] for token, i in zip(merged, ids))):
+            return None
+        byte = {char: b for b, char in enumerate(BYTE_CHARS)}
+        ranks = {bytes(map(byte.__getitem__, token)): vocabulary[token] for token in BYTE_CHARS + merged}
+        return tiktoken.Encoding("ranked", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -86,7 +112,11 @@ class TextEncoder:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if not self.by_word or " ".join(text.split()) != text.replace("\n", " ") or any(s in text for s in self.special):
+        if not self.by_word or any(s in text for s in self.special):
+            return self._whole(text)
+        if self.ranked and not (len(text) >= LONG_BLANK and regex.search(rf"\s{{{LONG_BLANK}}}", text)):
+            return self.ranked.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        if " ".join(text.split()) != text.replace("\n", " "):
             return self._whole(text)
         lines = []
         for line in text.split("\n"):
