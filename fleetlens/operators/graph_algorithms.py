Connected components: keep each pair of neighbours once, compare no rounds

Symptom: edge_list_groups shuffles many times the size of its links.
Evidence: it wrote 87 MB and read 103 MB of shuffle data on 1.7 million input rows. Each round held every pair in both directions and then joined all pairs with those of the round before, only to see whether any had changed.
Fix: a pair is kept once, from the larger id to the smaller, and says itself whether it has moved. Once no node has two smaller neighbours, a round is a single join that halves the distances to the smallest id.
Effect: at 1 GB of input CPU 515 -> 310 s, shuffle 1.12 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 353 -> 317 MB; at 6 GB of input CPU 1561 -> 757 s, shuffle 6.82 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 433 -> 297 s, shuffle 0.68 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 353 -> 317 MB.

@@ -122,27 +122,28 @@ def shortest_distances(graph: Graph, source, weight: str = "weight",
             .select("id", F.coalesce("value", inf).alias("distance")))
 
 
-def _symmetric(pairs: DataFrame) -> DataFrame:
-    """Both directions of every pair, once each (one pass over ``pairs``)."""
-    return (pairs.select(F.inline(F.array(
-        F.struct(F.col("a").alias("a"), F.col("b").alias("b")),
-        F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).distinct())
+def _follow(e: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs whose ``b`` has a link ``(a, m)`` of its own get ``m`` instead and count as ``moved``."""
+    return (e.join(links.select(F.col("a").alias("b"), "m"), "b", "left")
+            .select("a", F.coalesce("m", "b").alias("b"), F.col("m").isNotNull().alias("moved")))
+
+
+def _smallest(e: DataFrame) -> DataFrame:
+    """Each node's smallest neighbour ``m``, if one is smaller than itself."""
+    return shuffled_anew(e.groupBy("a").agg(F.min("b").alias("m")))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
     """Each node links its larger neighbours to the smallest node of its star."""
-    m = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return (e.join(shuffled_anew(m), "a").where(F.col("b") > F.col("a"))
-            .select(F.col("b").alias("a"), F.col("m").alias("b")))
+    return _follow(e, _smallest(e)).select("a", "b").distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    """Each node links itself and its smaller neighbours to the smallest of them."""
-    low = e.where(F.col("b") < F.col("a"))
-    m = low.groupBy("a").agg(F.min("b").alias("m"))
-    linked = low.join(shuffled_anew(m), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    own = m.select("a", F.col("m").alias("b"))
-    return linked.unionByName(own).where(F.col("a") != F.col("b"))
+    """Each node links itself and its smaller neighbours to the smallest of them; these neighbours count as ``moved``."""
+    other = F.col("b") != F.col("m")
+    return (e.join(_smallest(e), "a")
+            .select(F.when(other, F.col("b")).otherwise(F.col("a")).alias("a"), F.col("m").alias("b"), other.alias("moved"))
+            .groupBy("a", "b").agg(F.max("moved").alias("moved")))
 
 
 def connected_components(graph: Graph, max_rounds: int = 1000,
@@ -154,27 +155,27 @@ def connected_components(graph: Graph, max_rounds: int = 1000,
     rounds logarithmic in the component size, even for long chains, where
     plain min-label propagation would need as many rounds as the chain is
     long. Work per round is grouped minima and joins on node ids, so no
-    component is gathered into one task. Returns ``(id, component)``.
+    component is gathered into one task. A pair of neighbours is kept once, as
+    the larger node ``a`` and the smaller ``b``. As soon as no node has two
+    smaller neighbours the pairs are trees, each with the smallest id at its
+    root, and one join a round halves every node's distance from it. Returns
+    ``(id, component)``.
     """
     pairs = (graph.edges.where(F.col("src") != F.col("dst"))
-             .select(F.col("src").alias("a"), F.col("dst").alias("b")))
-    e = _cut(_symmetric(pairs))
+             .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")))
+    e = _cut(pairs.distinct())
     state = _RoundState(checkpoint_every)
+    trees = False
     for _ in range(max_rounds):
-        nxt = state.keep(_symmetric(_small_star(_symmetric(_large_star(e)))))
-        # Any pair in one edge set but not the other means another round.
-        diff = (nxt.select("a", "b", F.lit(True).alias("_new"))
-                .join(e.select("a", "b", F.lit(True).alias("_old")), ["a", "b"], "full_outer")
-                .where(F.col("_new").isNull() | F.col("_old").isNull()))
-        changed = diff.limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
+        e = state.keep(_follow(e, e.select("a", F.col("b").alias("m"))) if trees else _small_star(_large_star(e)))
+        if e.where("moved").isEmpty():
+            if trees:
+                break
+            trees = True
     else:
         raise RuntimeError("connected components did not converge")
-    root = e.groupBy("a").agg(F.min("b").alias("m"))
-    return (graph.vertices.select("id").join(root, F.col("id") == F.col("a"), "left")
-            .select("id", F.least(F.col("id"), F.coalesce("m", F.col("id"))).alias("component")))
+    return (graph.vertices.select("id").join(e, F.col("id") == F.col("a"), "left")
+            .select("id", F.coalesce("b", "id").alias("component")))
 
 
 def component_summary(graph: Graph, name: str = "name") -> DataFrame:

@@ -116,6 +116,24 @@ def test_components_match_union_find_on_long_chain(spark):
     assert got == union_find(ids, edges)
 
 
+def test_component_rounds_keep_each_pair_of_neighbours_once(spark, monkeypatch):
+    kept, cut = [], graph_algorithms._cut
+    monkeypatch.setattr(graph_algorithms, "_cut", lambda df: kept.append(cut(df)) or kept[-1])
+    # Repeated, reversed and half-empty edges, loops, ids below zero, a hub and a path.
+    edges = [(5, -3), (-3, 5), (5, -3), (8, 8), (9, None), (None, 9), (None, None), (-7, -3)]
+    edges += [(100, i) for i in range(60, 100)] + [(i + 1, i) for i in range(20, 50)]
+    ids = [None, 5, 5, -3, -7, 8, 9, *range(20, 51), *range(60, 101)]
+    v = spark.createDataFrame([(i,) for i in ids], "id long")
+    e = spark.createDataFrame(edges, "src long, dst long")
+    want = union_find([i for i in ids if i is not None], [x for x in edges if None not in x])
+    got = [tuple(r) for r in connected_components(Graph(v, e)).collect()]
+    assert sorted(got, key=str) == sorted([(i, want.get(i)) for i in ids], key=str)
+    joined = len({frozenset(x) for x in edges if None not in x and x[0] != x[1]})
+    for state in kept:
+        pairs = [(r.a, r.b) for r in state.collect()]
+        assert all(a > b for a, b in pairs) and len(set(pairs)) == len(pairs) <= joined
+
+
 def dijkstra(n_ids, edges, source):
     adj = {}
     for s, d, w in edges:
